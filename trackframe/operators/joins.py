@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast on purpose.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows. Reads at most
+    ``max_rows + 1`` rows, so the check stays cheap on a large input."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``df`` for broadcast only after checking its size; beyond the bound
+    it is returned as is and Spark plans a shuffle join."""
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
