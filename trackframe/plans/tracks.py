@@ -403,3 +403,30 @@ def write_search_index_job(spark: SparkSession, data_dir: str, runs: int = 1) ->
     for _ in range(runs):
         write_search_index(ranked, "top_artists", path=out, batch=1000)
     return read_bulk_documents(spark, out, TOP_ARTIST_SCHEMA)
+
+
+WRITE_JSON_SCHEMA = T.StructType(
+    [
+        T.StructField("track_id", T.StringType()),
+        T.StructField("track_name", T.StringType()),
+        T.StructField("artists", T.StringType()),
+        T.StructField("genres", T.StringType()),
+        T.StructField("popularity", T.IntegerType()),
+        T.StructField("popularity_level", T.StringType()),
+        T.StructField("energy", T.DoubleType()),
+        T.StructField("acousticness", T.DoubleType()),
+        T.StructField("valence", T.DoubleType()),
+    ]
+)
+
+
+def write_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write cleaned tracks as UTF-8 JSON records (nulls kept) and read them back."""
+    from trackframe.sources.sinks import read_json, write_json as write_records
+
+    out = job_folder(spark, "write_json")
+    write_records(cleaned(spark, data_dir).select(*CLEAN_COLUMNS), out)
+    return read_json(spark, out, WRITE_JSON_SCHEMA).select("track_id", "track_name", "artists", "popularity", "energy")
+
+
+WRITE_JSON_SQL = f"WITH {CLEAN_TRACKS_CTE} SELECT track_id, track_name, artists, popularity, energy FROM clean"
