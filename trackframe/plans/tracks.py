@@ -430,3 +430,19 @@ def write_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRITE_JSON_SQL = f"WITH {CLEAN_TRACKS_CTE} SELECT track_id, track_name, artists, popularity, energy FROM clean"
+
+
+def remix_variants(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """One clamped Remix copy of every track row."""
+    from trackframe.operators.augment import remix_variants as remix
+
+    return remix(read_tracks(spark, data_dir), seed).select(
+        "source_id", "track_id", "track_name", "popularity", "energy", "tempo"
+    )
+
+
+def lofi_variants(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """One Lofi copy of every track row whose name lacks ``(Remix)``."""
+    from trackframe.operators.augment import lofi_variants as lofi
+
+    return lofi(read_tracks(spark, data_dir), seed).select("source_id", "track_id", "track_name", "popularity")
