@@ -145,3 +145,10 @@ def dedupe_tracks(df: DataFrame, key: str = "track_id", by: str = "popularity")
     )
     picked = df.groupBy(key).agg(F.min(order).alias("_best"), F.count(F.lit(1)).alias("copies"))
     return picked.select(key, *[F.col(f"_best._row.{c}").alias(c) for c in other], "copies")
+
+
+def to_int_col(col: str, mode: str = "truncate") -> Column:
+    """``col`` as int: truncated toward zero (or rounded), null when missing."""
+    from trackframe.functions import to_int
+
+    return to_int(col, mode)
