@@ -132,3 +132,27 @@ def test_boosted_beats_mean(spark, small):
     mae = np.mean([abs(r.popularity - r.prediction) for r in rows])
     base = np.mean([abs(r.popularity - mean) for r in rows])
     assert mae < base * 1.05
+
+
+def test_regression_metrics_match_brute_force(spark):
+    from trackframe.operators import regression as R
+
+    # Small invented labels and predictions, including a null prediction row.
+    data = [(1.0, 1.5), (2.0, 1.0), (4.0, 4.0), (7.0, 5.0), (3.0, None)]
+    df = spark.createDataFrame(data, "label double, prediction double")
+    got = R.regression_metrics(df, "label", "prediction").collect()[0]
+    y = np.array([r[0] for r in data if r[1] is not None])
+    p = np.array([r[1] for r in data if r[1] is not None])
+    err = y - p
+    assert math.isclose(got.mae, np.mean(np.abs(err)))
+    assert math.isclose(got.mse, np.mean(err ** 2))
+    assert math.isclose(got.rmse, math.sqrt(np.mean(err ** 2)))
+    y_all = np.array([r[0] for r in data])
+    assert math.isclose(got.r2, 1 - np.sum(err ** 2) / np.sum((y_all - y_all.mean()) ** 2))
+    assert got.rows == len(data)
+
+
+def test_linear_job_reports_rmse_and_split_sizes(spark, small):
+    row = M.fit_audio_linear(spark, small).collect()[0]
+    assert math.isfinite(row.rmse) and row.rmse >= 0
+    assert row.train_rows > 0 and row.test_rows > 0

@@ -91,6 +91,14 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     return df.filter(complete(cols)).withColumn(out, F.array(*[F.col(c).cast("double") for c in cols]))
 
 
+def _with_stats(df: DataFrame, stats: dict[str, Column], out: str, value: Column) -> DataFrame:
+    """Attach each statistic (a one-row scalar subquery) as a column, compute
+    ``out`` from those columns, and drop them. Every component then reads the
+    same attached column, so each statistic is computed once per job however
+    many components refer to it."""
+    return df.withColumns(stats).withColumn(out, value).drop(*stats)
+
+
 def _component_stats(df: DataFrame, col: str, dim: int, fn) -> Column:
     return df.select(F.array(*[fn(F.col(col)[i]) for i in range(dim)])).scalar()
 
@@ -99,12 +107,13 @@ def scale_unit_variance(df: DataFrame, col: str, dim: int, out: str = "scaled",
                         fit_on: DataFrame | None = None) -> DataFrame:
     """Divide each component by its sample deviation over ``fit_on`` (default
     ``df``); a zero or undefined deviation gives 0.0. No centring."""
-    std = _component_stats(fit_on if fit_on is not None else df, col, dim, F.stddev_samp)
+    std = F.col("_std")
     comps = []
     for i in range(dim):
         s = std[i]
         comps.append(F.when(s.isNull() | (s == 0.0), F.lit(0.0)).otherwise(F.col(col)[i] / s))
-    return df.withColumn(out, F.array(*comps))
+    stats = {"_std": _component_stats(fit_on if fit_on is not None else df, col, dim, F.stddev_samp)}
+    return _with_stats(df, stats, out, F.array(*comps))
 
 
 def scale_zscore(df: DataFrame, col: str, dim: int, out: str = "scaled",
@@ -116,13 +125,13 @@ def scale_zscore(df: DataFrame, col: str, dim: int, out: str = "scaled",
         F.array(*[F.avg(F.col(col)[i]) for i in range(dim)]).alias("m"),
         F.array(*[F.stddev_samp(F.col(col)[i]) for i in range(dim)]).alias("s"),
     )
-    mean = stats.select("m").scalar()
-    std = stats.select("s").scalar()
+    mean, std = F.col("_mean"), F.col("_std")
     comps = []
     for i in range(dim):
         s = std[i]
         comps.append(F.when(s.isNull() | (s == 0.0), F.lit(0.0)).otherwise((F.col(col)[i] - mean[i]) / s))
-    return df.withColumn(out, F.array(*comps))
+    attached = {"_mean": stats.select("m").scalar(), "_std": stats.select("s").scalar()}
+    return _with_stats(df, attached, out, F.array(*comps))
 
 
 def scale_min_max(df: DataFrame, col: str, dim: int, out: str = "scaled") -> DataFrame:
@@ -131,13 +140,13 @@ def scale_min_max(df: DataFrame, col: str, dim: int, out: str = "scaled") -> Dat
         F.array(*[F.min(F.col(col)[i]) for i in range(dim)]).alias("lo"),
         F.array(*[F.max(F.col(col)[i]) for i in range(dim)]).alias("hi"),
     )
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    lo, hi = F.col("_lo"), F.col("_hi")
     comps = []
     for i in range(dim):
         span = hi[i] - lo[i]
         comps.append(F.when(span == 0.0, F.lit(0.5)).otherwise((F.col(col)[i] - lo[i]) / span))
-    return df.withColumn(out, F.array(*comps))
+    attached = {"_lo": stats.select("lo").scalar(), "_hi": stats.select("hi").scalar()}
+    return _with_stats(df, attached, out, F.array(*comps))
 
 
 def normalize_l2(df: DataFrame, col: str, dim: int, out: str = "unit") -> DataFrame:

@@ -133,15 +133,18 @@ def track_distances(spark: SparkSession, data_dir: str, seed: str | None = None)
     mm = X.scale_min_max(base, "features", 6, "scaled")
     uv = X.scale_unit_variance(mm, "features", 6, "uv")
     rows = X.normalize_l2(uv, "uv", 6, "unit").select("track_id", "scaled", "unit")
-    seed_id = F.lit(seed) if seed is not None else _default_seed(rows)
-    pick = rows.filter(F.col("track_id") == seed_id).limit(1)
-    s_mm = pick.select("scaled").scalar()
-    s_unit = pick.select("unit").scalar()
-    out = rows.withColumn("_s", s_mm).filter(F.col("_s").isNotNull())
+    # Both seed vectors come from one aggregation: the row with the smallest
+    # id, or any row of the named seed.
+    vecs = F.struct("scaled", "unit")
+    if seed is None:
+        pick = rows.agg(F.min_by(vecs, "track_id").alias("v"))
+    else:
+        pick = rows.filter(F.col("track_id") == F.lit(seed)).agg(F.first(vecs).alias("v"))
+    out = rows.withColumn("_seed", pick.select("v").scalar()).filter(F.col("_seed.scaled").isNotNull())
     return out.select(
         "track_id",
-        euclidean("scaled", s_mm, 6).alias("distance"),
-        dot("unit", s_unit, 6).alias("similarity"),
+        euclidean("scaled", "_seed.scaled", 6).alias("distance"),
+        dot("unit", "_seed.unit", 6).alias("similarity"),
     )
 
 
