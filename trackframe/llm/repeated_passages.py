@@ -28,21 +28,31 @@ ANCHOR = 32
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Start positions of the suffixes, sorted by their first ``depth`` symbols or more."""
-    _, rank = np.unique(symbols, return_inverse=True)
-    n, step = len(rank), 1
-    order = np.argsort(rank, kind="stable")
-    while step < depth:
-        key = (rank + 1) * (n + 2)
-        key[:-step] += rank[step:] + 1
-        order = np.argsort(key, kind="stable")
-        sorted_key = key[order]
+    """Start positions of the suffixes, sorted by their first ``depth`` symbols or more.
+
+    Four symbols make the first key. Then the order by n symbols gives that by 2n.
+    """
+    n, step = len(symbols), 4
+    bits = int(symbols.max() + 1).bit_length()
+    key = symbols + 1
+    if 4 * bits > 63:
+        _, key = np.unique(symbols, return_inverse=True)
+        key, bits, step = key + 1, 0, 1
+    for shift in (1, 2) if bits else ():
+        wider = key << (shift * bits)
+        wider[:-shift] |= key[shift:]
+        key = wider
+    while True:
+        order = np.argsort(key)
+        ordered = key[order]
+        place = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+        if step >= depth or place[-1] == n - 1:
+            return order
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.append(False, sorted_key[1:] != sorted_key[:-1]))
+        rank[order] = place + 1
+        key = rank << 32
+        key[:-step] |= rank[step:]
         step *= 2
-        if rank[order[-1]] == n - 1:
-            break
-    return order
 
 
 def equal_windows(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,20 +62,22 @@ def equal_windows(symbols: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     """
     order = suffix_order(symbols, length)
     n = len(order)
-    row = np.empty(n, np.int64)
-    row[order] = np.arange(n)
-    after = row[(order + 1) % n]  # the row of each suffix without its first symbol
+    row = np.empty(n + 1, np.int32)
+    row[order] = np.arange(n, dtype=np.int32)
+    row[n] = row[0]
+    after = row[order + 1]  # the row of each suffix without its first symbol
     first = symbols[order]
     boundary = np.append(True, first[1:] != first[:-1])
     together = np.flatnonzero(~boundary)
     low, high = np.minimum(after[together - 1], after[together]), np.maximum(after[together - 1], after[together])
     for _ in range(1, length):
-        passed = np.cumsum(boundary)
+        passed = np.cumsum(boundary, dtype=np.int32)
         apart = passed[low] != passed[high]
         if not apart.any():
             break
         boundary[together[apart]] = True
-        together, low, high = together[~apart], low[~apart], high[~apart]
+        if 4 * np.count_nonzero(apart) > len(apart) or _ % 8 == 0:  # those already apart do no harm meanwhile
+            together, low, high = together[~apart], low[~apart], high[~apart]
     group = np.cumsum(boundary)
     shared = ~boundary | np.append(~boundary[1:], False)
     return order[shared], group[shared]
@@ -103,7 +115,7 @@ def remove_repeated_passages(
     length: int = 100,
     id_column: str = "doc_id",
     text_column: str = "text",
-    task_bytes: int = 4 << 20,
+    task_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Adds ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` (long).
 
