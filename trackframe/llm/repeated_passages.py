@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackframe.llm.arrays import mix, text_bytes, window_minima
+from trackframe.llm.arrays import mix, slices, text_bytes, window_minima
 from trackframe.llm.rows import stored, with_row_key, without
 
 ANCHOR = 32
@@ -188,7 +188,7 @@ def remove_repeated_passages(
     by_doc = ranges.groupBy("_key").agg(F.collect_list(F.struct("_start", "_stop")).alias("_ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, text_column, 4 << 20)):
             data, offsets = text_bytes(batch.column(text_column))
             lists = batch.column("_ranges")
             flat = lists.flatten()
