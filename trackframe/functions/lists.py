@@ -13,16 +13,24 @@ from pyspark.sql import functions as F
 
 from trackframe.functions._util import as_col
 
-# One quoted item of a literal list: single- or double-quoted, with backslash escapes.
-QUOTED_ITEM_PATTERN = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
-# A backslash escape inside a quoted item; the escaped character is kept.
-ESCAPE_PATTERN = r"\\(.)"
+# One quoted item of a literal list: single- or double-quoted, with backslash
+# escapes. Possessive quantifiers keep the matcher from recursing over long items.
+QUOTED_ITEM_PATTERN = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+# What stands before a backslash that itself is not escaped.
+UNESCAPED = r"(?<!\\)((?:\\\\)*)"
 PLAIN_SEPARATOR = ", "
 
 
 def _unquote(item: Column) -> Column:
+    """The item's value. Escapes are decoded as those of a JSON string, after the
+    ones that JSON writes differently (\\', \\xNN) have been put in its form; if
+    an escape is in neither, escaped characters stand for themselves."""
     inner = item.substr(F.lit(2), F.length(item) - F.lit(2))
-    return F.regexp_replace(inner, ESCAPE_PATTERN, "$1")
+    text = F.regexp_replace(inner, UNESCAPED + r"\\'", "$1'")
+    text = F.regexp_replace(text, UNESCAPED + r"\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    text = F.regexp_replace(text, UNESCAPED + '"', r'$1\\"')
+    decoded = F.from_json(F.concat(F.lit('["'), text, F.lit('"]')), "array<string>", {"allowUnquotedControlChars": "true"})
+    return F.when(~inner.contains("\\"), inner).otherwise(F.coalesce(F.get(decoded, F.lit(0)), F.regexp_replace(inner, r"(?s)\\(.)", "$1")))
 
 
 def parse_list_text(c: Column | str) -> Column:

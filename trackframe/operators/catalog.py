@@ -11,12 +11,12 @@ the newest.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackframe.operators.joins import bounded_broadcast
 from trackframe.sources.storage import list_names, path_exists
 
 STATE_SCHEMA = T.StructType(
@@ -38,8 +38,6 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
-# The ledger has one row per applied file; broadcast it while it stays this small.
-LEDGER_BROADCAST_ROWS = 5_000_000
 
 
 def _snapshots(spark: SparkSession, root: str) -> list[str]:
@@ -58,7 +56,7 @@ def read_state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, in
     last = os.path.join(root, snaps[-1])
     state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(last, "state"))
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(last, "ledger"))
-    return state, ledger, int(snaps[-1][1:])
+    return state, ledger, int(snaps[-1][1:9])
 
 
 def apply_records(spark: SparkSession, root: str, records: DataFrame) -> str:
@@ -66,7 +64,7 @@ def apply_records(spark: SparkSession, root: str, records: DataFrame) -> str:
     file_name, position) into the catalogue under ``root``; returns the new
     snapshot folder. Files already applied are skipped."""
     state, ledger, version = read_state(spark, root)
-    fresh = records.join(bounded_broadcast(ledger, LEDGER_BROADCAST_ROWS), "file_name", "left_anti")
+    fresh = records.join(ledger, "file_name", "left_anti")
     incoming = fresh.filter(F.col("track_id").isNotNull() & (F.col("track_id") != "")).select(
         "track_id",
         F.struct(
@@ -84,7 +82,8 @@ def apply_records(spark: SparkSession, root: str, records: DataFrame) -> str:
         .agg(F.max("win").alias("win"), F.sum("versions").cast("bigint").alias("versions"))
     )
     new_ledger = ledger.unionByName(fresh.select("file_name").distinct()).distinct()
-    target = os.path.join(root, f"v{version + 1:08d}")
+    # Each attempt has a folder of its own, so one that broke off is in nobody's way.
+    target = os.path.join(root, f"v{version + 1:08d}-{uuid.uuid4().hex[:8]}")
     merged.write.parquet(os.path.join(target, "state"))
     new_ledger.write.parquet(os.path.join(target, "ledger"))
     spark.createDataFrame([("done",)], "marker string").coalesce(1).write.text(os.path.join(target, "_DONE"))

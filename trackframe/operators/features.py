@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackframe.functions import clean_double
-from trackframe.operators.joins import bounded_broadcast
+from trackframe.sources.storage import job_folder
 
 AUDIO6 = ["acousticness", "energy", "liveness", "loudness", "tempo", "explicit_index"]
 LINEAR11 = [
@@ -24,8 +24,6 @@ LINEAR11 = [
 ]
 BOOST12 = LINEAR11[:-1] + ["time_signature", "valence"]
 
-# A category dictionary is broadcast while it has at most this many labels.
-DICTIONARY_BROADCAST_ROWS = 2_000_000
 
 
 def frequency_dictionary(df: DataFrame, col: str) -> DataFrame:
@@ -37,20 +35,22 @@ def frequency_dictionary(df: DataFrame, col: str) -> DataFrame:
     """
     counts = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     ordered = counts.orderBy(F.desc("n"), F.asc("label")).select("label")
-    spark = df.sparkSession
-    schema = T.StructType([T.StructField("label", T.StringType()), T.StructField("index", T.DoubleType())])
-    indexed = ordered.rdd.zipWithIndex().map(lambda p: (p[0][0], float(p[1])))
-    return spark.createDataFrame(indexed, schema)
+    # Row ids count up within each sorted partition; offsets make them gapless.
+    path = job_folder(df.sparkSession, "frequency-dictionary")
+    ordered.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_row", 33))
+    parts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    index = F.col("_before") + F.col("_row") - F.shiftleft("_part", 33)
+    return rows.join(offsets, "_part").select("label", index.cast("double").alias("index"))
 
 
 def apply_dictionary(df: DataFrame, col: str, dictionary: DataFrame, out: str,
                      unseen: Column | None = None) -> DataFrame:
     """Add ``out`` = the label's index; unmatched or null labels get ``unseen``
-    (null when not given). The dictionary is broadcast after a size check."""
-    d = bounded_broadcast(
-        dictionary.select(F.col("label").alias(f"_{out}_label"), F.col("index").alias(f"_{out}_index")),
-        DICTIONARY_BROADCAST_ROWS,
-    )
+    (null when not given)."""
+    d = dictionary.select(F.col("label").alias(f"_{out}_label"), F.col("index").alias(f"_{out}_index"))
     joined = df.join(d, F.col(col) == F.col(f"_{out}_label"), "left")
     value = F.col(f"_{out}_index") if unseen is None else F.coalesce(F.col(f"_{out}_index"), unseen)
     return joined.withColumn(out, value).drop(f"_{out}_label", f"_{out}_index")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trackframe.functions import text_to_double
 from trackframe.operators import augment as U
 from trackframe.operators.catalog import apply_records, current_catalog
 from trackframe.schema import TRACK_COLUMNS
@@ -67,8 +68,9 @@ def read_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = J.file_records(J.with_parsed(files))
     recs = recs.filter(J.object_of("record").isNotNull())
     cols = [
-        F.try_variant_get("record", J.path_expr([key]), typ).alias(name)
+        (text_to_double(value) if typ == "double" else value).alias(name)
         for name, (key, typ) in READ_ARRAY_COLUMNS.items()
+        for value in [F.try_variant_get("record", J.path_expr([key]), "string" if typ == "double" else typ)]
     ]
     return recs.select("file_name", *cols)
 
@@ -94,7 +96,7 @@ def drop_records_with_key(spark: SparkSession, data_dir: str, key: str = "name")
 def typed_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Merged records flattened to typed track columns (plus extra paths)."""
     recs = J.merged_records(landed_files(spark, data_dir), keep=keep)
-    paths = [r.path for r in J.flatten_paths(recs).select("path").collect()]
+    paths = [r["keys"] for r in J.leaf_paths(recs).distinct().collect()]
     return J.flatten_records(recs, paths)
 
 

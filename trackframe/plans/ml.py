@@ -23,9 +23,9 @@ MEASURES = ["acousticness", "energy", "instrumentalness", "liveness", "loudness"
 # ---------------------------------------------------------------- features
 
 
-def recommender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """drop_missing rows with the explicit label indexed by frequency."""
-    df = C.drop_missing(read_tracks(spark, data_dir))
+def recommender_rows(spark: SparkSession, data_dir: str, tracks: DataFrame | None = None) -> DataFrame:
+    """drop_missing rows (of ``tracks`` if given) with the explicit label indexed by frequency."""
+    df = C.drop_missing(read_tracks(spark, data_dir) if tracks is None else tracks)
     df = df.withColumns({c: F.col(c).cast("double") for c in X.AUDIO6[:-1]})
     return X.index_category(df, "explicit", "explicit_index")
 
@@ -306,7 +306,8 @@ def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_audio_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = X.train_test_split(audio_features(spark, data_dir), (0.8, 0.2), 42)
+    split = X.train_test_split(read_tracks(spark, data_dir), (0.8, 0.2), 42)
+    rows = X.assemble(recommender_rows(spark, data_dir, split), X.AUDIO6, "features")
     rows = rows.withColumn("label", F.col("popularity").cast("double"))
     train = rows.filter(F.col("split") == "train")
     scaled = X.scale_unit_variance(rows, "features", 6, "scaled", fit_on=train)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from trackframe.functions.lists import QUOTED_ITEM_PATTERN
+
+# A single- or double-quoted item with backslash escapes.
+LIST_ITEM = r"""'([^'\\]|\\.)*'|"([^"\\]|\\.)*\""""
 
 
 def _literal(text: str) -> str:
@@ -11,7 +13,7 @@ def _literal(text: str) -> str:
 
 def parse_list_sql(col: str) -> str:
     """DuckDB expression parsing list text exactly as ``parse_list_text``."""
-    pat = _literal(QUOTED_ITEM_PATTERN)
+    pat = _literal(LIST_ITEM)
     return (
         f"(CASE WHEN {col} IS NULL THEN NULL "
         f"WHEN starts_with({col}, '[') AND ends_with({col}, ']') THEN "

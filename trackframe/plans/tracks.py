@@ -100,8 +100,8 @@ WHERE NOT isnan(energy) AND energy BETWEEN 0 AND 1
 
 
 def popularity_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = read_tracks(spark, data_dir).transform(C.impute_mean).transform(C.round_popularity)
-    df = df.withColumn("popularity", F.col("popularity").try_cast("int")).transform(C.popularity_level)
+    df = read_tracks(spark, data_dir).transform(C.impute_mean).transform(C.round_popularity).transform(C.popularity_level)
+    df = df.withColumn("popularity", F.col("popularity").try_cast("int"))
     return df.select("track_id", "popularity", "popularity_level")
 
 

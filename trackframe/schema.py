@@ -61,8 +61,8 @@ COUNTRY_SCHEMA = T.StructType(
     ]
 )
 
-# Compact export headers, by position (the second style of track export).
-COMPACT_HEADERS = [
+# Headers written by the renaming export, by position; one keeps its historical misspelling.
+RENAMED_EXPORT_HEADERS = [
     "TrackID",
     "TrackName",
     "TrackNumber",
@@ -73,7 +73,7 @@ COMPACT_HEADERS = [
     "Genres",
     "AvailableMarkets",
     "Popularity",
-    "Acousticness",
+    "Acoustiness",
     "Energy",
     "Instrumentalness",
     "Liveness",
@@ -85,9 +85,6 @@ COMPACT_HEADERS = [
     "Valence",
 ]
 
-# Headers written by the renaming export: compact, with the historical misspelling.
-RENAMED_EXPORT_HEADERS = [h if h != "Acousticness" else "Acoustiness" for h in COMPACT_HEADERS]
-
 # Spaced headers, as used by the JSON records and the first CSV style.
 SPACED_HEADERS = [
     "Track ID",

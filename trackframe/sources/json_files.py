@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from trackframe.functions._util import as_col
 from trackframe.schema import TRACK_COLUMNS, column_for_header
 
-MAX_NESTING = 32
-
 
 def read_landed_files(spark: SparkSession, folder: str, glob: str = "*json") -> DataFrame:
     """Files of a folder (not recursive) whose names match ``glob``, one row per
@@ -39,13 +37,14 @@ def json_named(files: DataFrame, suffix: str = "json", col: str = "file_name") -
 def parsed_value(content: Column | str) -> Column:
     """The content as one VARIANT, or null unless it is exactly one JSON value.
 
-    Spark's parser stops after the first value, so the content is wrapped in
-    brackets: trailing values then make the text invalid or give more than one
-    element.
+    Spark's parser stops after the first value, so the content is parsed as the
+    only element of an array and as the only value of an object: whatever
+    follows a first value breaks one of them or adds to it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), as_col(content), F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, items[0])
+    content = as_col(content)
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), content, F.lit("]"))), "$", "array<variant>")
+    keyed = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), content, F.lit("}"))), "$", "map<string,variant>")
+    return F.when((F.size(items) == 1) & (F.size(keyed) == 1), items[0])
 
 
 def with_parsed(files: DataFrame, content: str = "content") -> DataFrame:
@@ -97,30 +96,29 @@ def path_expr(path: Sequence[str]) -> str:
 
 
 def leaf_paths(records: DataFrame, record: str = "record") -> DataFrame:
-    """One row per (record, leaf path); a path joins nested object keys with
-    ``.``, arrays are leaves, and an object-valued key is not a leaf.
+    """One row per (record, leaf): ``keys``, the nested object keys that lead to
+    it. Arrays are leaves, and an object-valued key is not a leaf.
 
     Unnests one level of objects per step; the number of steps is the nesting
     depth of the data, checked with one cheap emptiness test per level.
     """
-    level = records.select(F.explode(object_of(record)).alias("path", "value"))
+    level = records.select(F.explode(object_of(record)).alias("_k", "value")).select(F.array("_k").alias("keys"), "value")
     leaves = None
-    for _ in range(MAX_NESTING):
+    while True:
         obj = object_of("value")
-        leaf = level.filter(obj.isNull()).select("path")
+        leaf = level.filter(obj.isNull()).select("keys")
         leaves = leaf if leaves is None else leaves.unionByName(leaf)
         deeper = level.filter(obj.isNotNull())
         if deeper.isEmpty():
-            break
-        level = deeper.select(
-            F.col("path"), F.explode(object_of("value")).alias("_k", "value")
-        ).select(F.concat_ws(".", "path", "_k").alias("path"), "value")
-    return leaves
+            return leaves
+        level = deeper.select("keys", F.explode(object_of("value")).alias("_k", "value")).select(
+            F.concat("keys", F.array("_k")).alias("keys"), "value"
+        )
 
 
 def flatten_paths(records: DataFrame, record: str = "record") -> DataFrame:
-    """Distinct leaf paths with the number of records holding each."""
-    return leaf_paths(records, record).groupBy("path").agg(F.count(F.lit(1)).alias("records"))
+    """Distinct leaf paths, keys joined with ``.``, with the number of records holding each."""
+    return leaf_paths(records, record).groupBy(F.concat_ws(".", "keys").alias("path")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def python_list_text(arr: Column | str) -> Column:
@@ -147,8 +145,8 @@ _INT_COLUMNS = {"track_number", "mode", "time_signature"}
 _LIST_COLUMNS = {"artists", "genres", "available_markets"}
 
 
-def _leaf_value(record: Column, path: str, column: str) -> Column:
-    p = path_expr(path.split("."))
+def _leaf_value(record: Column, keys: Sequence[str], column: str) -> Column:
+    p = path_expr(keys)
     if column in _DOUBLE_COLUMNS:
         return F.try_variant_get(record, p, "double")
     if column in _INT_COLUMNS:
@@ -167,18 +165,21 @@ def _leaf_value(record: Column, path: str, column: str) -> Column:
     return F.try_variant_get(record, p, "string")
 
 
-def flatten_records(records: DataFrame, paths: Sequence[str], record: str = "record") -> DataFrame:
+def flatten_records(records: DataFrame, paths: Sequence[Sequence[str]], record: str = "record") -> DataFrame:
     """One flat column per leaf path: known track headers (spaced, compact or
     nested such as ``Album.Name``) become the snake_case track columns with
-    their types; other paths stay as text columns named by the path."""
+    their types; other paths stay as text columns named by the path. One named
+    like a column of ``records`` gets ``record_`` before its name."""
     rec = F.col(record)
     keep = [c for c in records.columns if c != record]
     cols: dict[str, Column] = {}
-    for path in sorted(paths):
-        name = column_for_header(path)
+    taken = {c.lower() for c in keep}
+    for path in sorted(map(tuple, paths)):
+        name = column_for_header(".".join(path))
+        name = f"record_{name}" if name.lower() in taken else name
         value = _leaf_value(rec, path, name)
         cols[name] = F.coalesce(cols[name], value) if name in cols else value
     for c in TRACK_COLUMNS:
         if c not in cols:
-            cols[c] = _leaf_value(rec, "__absent__", c)
+            cols[c] = _leaf_value(rec, ["__absent__"], c)
     return records.select(*keep, *[v.alias(k) for k, v in cols.items()])
