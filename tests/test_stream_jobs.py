@@ -1,45 +1,83 @@
-"""Stream jobs, run in two sessions of one checkpoint, equal their batch jobs."""
+"""Stream jobs equal their batch jobs, also when files land between two runs."""
 
 from __future__ import annotations
 
 import math
+import os
 
-from trackframe.plans import geo, ingest_json, ml, streams, tracks
+import pytest
+from pyspark.sql import functions as F
 
+from trackframe.operators import cleaning as C
+from trackframe.operators.analytics import artist_popularity, genre_popularity
+from trackframe.plans import geo, ingest_json, ml, streams
+from trackframe.sources.tables import read_table, read_tracks
+from trackframe.streaming import jobs as S
+from trackframe.streaming.common import latest_batch, read_batches
 
-def _rows(df, cols):
-    return sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in df.select(*cols).collect())
 
+def _rows(df, cols=None):
+    plain = lambda v: "nan" if isinstance(v, float) and math.isnan(v) else round(v, 9) if isinstance(v, float) else v
+    return sorted((tuple(map(plain, r)) for r in df.select(*(cols or df.columns)).collect()), key=repr)
 
-def test_genre_market_counts_stream(spark, small):
-    got = streams.genre_market_counts_stream(spark, small)
-    assert _rows(got, got.columns) == _rows(geo.genre_market_counts(spark, small), got.columns)
 
+def _in_two_drops(df, folder, run):
+    """Half of the rows land and the stream runs; then the rest, and it runs again."""
+    landing, out, checkpoint = (os.path.join(folder, p) for p in ("landing", "out", "checkpoint"))
+    half = F.pmod(F.xxhash64(*df.columns), F.lit(2))
+    for part in (0, 1):
+        df.filter(half == part).write.mode("append").parquet(landing)
+        run(landing, out, checkpoint)
+    run(landing, out, checkpoint)  # nothing new: no change
+    return out
 
-def test_artist_popularity_stream(spark, small):
-    got = {r.artist: (round(r.average_popularity, 9), r.track_count) for r in streams.artist_popularity_stream(spark, small).collect()}
-    from pyspark.sql import functions as F
 
-    from trackframe.functions import parse_list_text
+def _track_rows(spark, folder):
+    return ingest_json.typed_records(spark, folder).drop("file_name", "position")
 
-    clean = tracks.cleaned(spark, small)
-    want = {
-        r.artist: (round(r.a, 9), r.n)
-        for r in clean.select(F.explode(parse_list_text("artists")).alias("artist"), "popularity")
-        .groupBy("artist").agg(F.avg("popularity").alias("a"), F.count("*").alias("n")).collect()
-    }
-    assert got == want
 
+def test_genre_market_counts(spark, small, tmp_path):
+    tracks, want = read_tracks(spark, small), _rows(geo.genre_market_counts(spark, small))
+    assert _rows(streams.genre_market_counts_stream(spark, small)) == want
+    out = _in_two_drops(tracks, str(tmp_path), lambda *folders: S.genre_market_totals(spark, folders[0], tracks.schema, *folders[1:]))
+    assert _rows(latest_batch(spark, out)) == want
 
-def test_merge_json_files_stream(spark, small):
+
+def test_artist_means(spark, small, tmp_path):
+    tracks = read_tracks(spark, small)
+    want = _rows(artist_popularity(C.clean_tracks(tracks)))
+    cols = ["artist", "average_popularity"]
+    assert _rows(streams.artist_popularity_stream(spark, small), cols) == want
+    mean = tracks.select(C.mean_scalar(tracks)).first()[0]
+    out = _in_two_drops(tracks, str(tmp_path), lambda *folders: S.artist_means(spark, folders[0], tracks.schema, *folders[1:], mean))
+    assert _rows(S.current_artist_means(spark, out), cols) == want
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_genre_popularity(spark, tmp_path, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    files = read_table(spark, folder, "track_files")
+    want = _rows(genre_popularity(C.clean_tracks(_track_rows(spark, folder))))
+    assert _rows(streams.genre_popularity_stream(spark, folder)) == want
+    out = _in_two_drops(files, str(tmp_path), lambda *folders: S.genre_popularity_sums(spark, folders[0], files.schema, *folders[1:]))
+    assert _rows(S.current_genre_popularity(spark, out)) == want
+
+
+def test_merged_files(spark, small, tmp_path):
+    files = read_table(spark, small, "track_files")
+    cols = ["file_name", "position", "record_json"]
+    want = _rows(ingest_json.merge_json_files(spark, small), cols)
     got = streams.merge_json_files_stream(spark, small)
-    want = ingest_json.merge_json_files(spark, small)
-    assert _rows(got, ["file_name", "position", "record_json"]) == _rows(want, ["file_name", "position", "record_json"])
-    assert got.filter("landed_at IS NULL").count() == 0
+    assert _rows(got, cols) == want and got.filter("landed_at IS NULL").isEmpty()
+    out = _in_two_drops(files, str(tmp_path), lambda *folders: S.merge_landed_files(spark, folders[0], files.schema, *folders[1:]))
+    assert _rows(read_batches(spark, f"{out}/records", S.MERGED_SCHEMA), cols) == want
 
 
-def test_similar_tracks_stream(spark, small):
-    got = streams.similar_tracks_stream(spark, small)
-    want = ml.similar_tracks_batch(spark, small)
+def test_answers(spark, small, tmp_path):
+    requests = read_table(spark, small, "recommend_requests")
     cols = ["request_id", "rank", "track_id"]
-    assert _rows(got, cols) == _rows(want, cols)
+    want = _rows(ml.similar_tracks_batch(spark, small), cols)
+    assert _rows(streams.similar_tracks_stream(spark, small), cols) == want
+    cands = ml.candidates(spark, small)
+    out = _in_two_drops(requests, str(tmp_path), lambda *folders: S.answer_stream(spark, folders[0], requests.schema, *folders[1:], cands))
+    assert _rows(read_batches(spark, out, S.ANSWER_SCHEMA), cols) == want

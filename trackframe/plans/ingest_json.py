@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackframe.functions import text_to_double
 from trackframe.operators import augment as U
+from trackframe.operators.analytics import artist_genre_popularity, top_artists_per_genre
 from trackframe.operators.catalog import apply_records, current_catalog
+from trackframe.operators.cleaning import clean_tracks
 from trackframe.schema import TRACK_COLUMNS
 from trackframe.sources import json_files as J
-from trackframe.sources.sinks import read_json, write_csv, write_json
-from trackframe.sources.storage import job_folder
+from trackframe.sources.sinks import read_bulk_documents, read_json, write_csv, write_json, write_search_index
+from trackframe.sources.storage import job_folder, stored_table
 from trackframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -93,11 +95,14 @@ def drop_records_with_key(spark: SparkSession, data_dir: str, key: str = "name")
     )
 
 
-def typed_records(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Merged records flattened to typed track columns (plus extra paths)."""
-    recs = J.merged_records(landed_files(spark, data_dir), keep=keep)
-    paths = [r["keys"] for r in J.leaf_paths(recs).distinct().collect()]
-    return J.flatten_records(recs, paths)
+def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged records as a table, so that every file is parsed once."""
+    return stored_table(J.merged_records(landed_files(spark, data_dir)), "merged_records")
+
+
+def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged records as typed track columns, with ``file_name`` and ``position``."""
+    return J.track_rows(stored_records(spark, data_dir))
 
 
 EXPORT_COLUMNS = [
@@ -109,7 +114,8 @@ EXPORT_COLUMNS = [
 def json_to_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the merged records to the tracks columns and write them as CSV
     with a header; returns the flat rows."""
-    flat = typed_records(spark, data_dir)
+    recs = stored_records(spark, data_dir)
+    flat = J.flatten_records(recs, [r["keys"] for r in J.leaf_paths(recs).distinct().collect()])
     ordered = TRACK_COLUMNS + [c for c in flat.columns if c not in TRACK_COLUMNS and c not in ("file_name", "position")]
     out = job_folder(spark, "json_to_csv_export")
     flat = flat.select("file_name", "position", *ordered)
@@ -119,11 +125,9 @@ def json_to_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*EXPORT_COLUMNS)
 
 
-def upsert_track_catalog(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Apply the landed files to a catalogue table in ``batches`` batches of
-    arrival order; returns the catalogue, newest export winning per id."""
-    files = landed_files(spark, data_dir)
-    recs = J.merged_records(files, keep=("exported_at", "landed_at")).select(
+def popularity_exports(files: DataFrame) -> DataFrame:
+    """Track id and popularity of every merged record, with its file's times."""
+    return J.merged_records(files, keep=("exported_at", "landed_at")).select(
         "file_name",
         "position",
         "exported_at",
@@ -131,6 +135,51 @@ def upsert_track_catalog(spark: SparkSession, data_dir: str, batches: int = 2) -
         F.try_variant_get("record", J.path_expr(["Track ID"]), "string").alias("track_id"),
         F.try_variant_get("record", J.path_expr(["Popularity"]), "double").alias("popularity"),
     )
+
+
+def track_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unchanged popularity for each track, from its repeated exports.
+
+    Of several records of one export time the one that wins in the catalogue
+    counts: the latest to land, then the greatest file name and position.
+    """
+    exports = popularity_exports(landed_files(spark, data_dir)).filter("track_id != ''")
+    newest = F.max_by("popularity", F.struct("landed_at", "file_name", "position")).alias("popularity")
+    exports = exports.groupBy("track_id", "exported_at").agg(newest)
+    in_time = Window.partitionBy("track_id").orderBy("exported_at")
+    before = F.lag(F.struct("popularity")).over(in_time)
+    changed = before.isNull() | ~before["popularity"].eqNullSafe(F.col("popularity"))
+    periods = (
+        exports.withColumn("_changed", changed.cast("long"))
+        .withColumn("_period", F.sum("_changed").over(in_time))
+        .groupBy("track_id", "_period")
+        .agg(F.min("exported_at").alias("valid_from"), F.first("popularity").alias("popularity"), F.count(F.lit(1)).alias("exports"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("track_id").orderBy("_period"))
+    return periods.select("track_id", "valid_from", following.alias("valid_to"), "popularity", "exports")
+
+
+def publish_ranking_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files to the published ranking of each genre's three best artists.
+
+    The run's folder holds the report of malformed files, the flat tracks as CSV,
+    the cleaned table and the bulk files of the search index.
+    """
+    out = job_folder(spark, "publish_ranking")
+    report_malformed(spark, landed_files(spark, data_dir), f"{out}/malformed")
+    flat = stored_table(typed_records(spark, data_dir).select(*TRACK_COLUMNS), "flat_tracks")
+    write_csv(flat, f"{out}/csv")
+    clean_tracks(flat).write.parquet(f"{out}/cleaned")
+    ranked = top_artists_per_genre(artist_genre_popularity(spark.read.parquet(f"{out}/cleaned")), 3)
+    write_search_index(ranked, "top_artists", path=f"{out}/index")
+    return read_bulk_documents(spark, f"{out}/index", ranked.schema)
+
+
+def upsert_track_catalog(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Apply the landed files to a catalogue table in ``batches`` batches of
+    arrival order; returns the catalogue, newest export winning per id."""
+    files = landed_files(spark, data_dir)
+    recs = popularity_exports(files)
     root = job_folder(spark, "track_catalog")
     bounds = files.select(
         F.percentile_approx(F.col("landed_at").cast("double"), [i / batches for i in range(1, batches)]).alias("b")
@@ -148,11 +197,6 @@ def upsert_track_catalog(spark: SparkSession, data_dir: str, batches: int = 2) -
     return current_catalog(spark, root)
 
 
-
-
-GROWN_SCHEMA_EXTRA = ["variant", "source_id"]
-
-
 def _grow(spark: SparkSession, data_dir: str, job: str, make) -> DataFrame:
     typed = typed_records(spark, data_dir)
     grown = make(typed.select("file_name", "position", *TRACK_COLUMNS))

@@ -13,7 +13,7 @@ from trackframe.operators import recommend as N
 from trackframe.operators import regression as R
 
 
-from trackframe.sources.storage import job_folder
+from trackframe.sources.storage import job_folder, stored_table
 from trackframe.sources.tables import read_table, read_tracks
 
 MEASURES = ["acousticness", "energy", "instrumentalness", "liveness", "loudness", "mode",
@@ -232,13 +232,12 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sweep(spark: SparkSession, data_dir: str, seed: int = 42):
-    rows = complete_rows(spark, data_dir).persist()
+    rows = complete_rows(spark, data_dir)
     return rows, K.silhouette_sweep(rows, "scaled", range(2, 12), seed)
 
 
 def silhouette_sweep(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    rows, results = _sweep(spark, data_dir, seed)
-    rows.unpersist()
+    _, results = _sweep(spark, data_dir, seed)
     return spark.createDataFrame([(k, s) for k, s, _ in results], "k int, silhouette double")
 
 
@@ -373,18 +372,11 @@ def tune_popularity_model(spark: SparkSession, data_dir: str, folds: int = 3) ->
 
 # ---------------------------------------------------------------- recommendation
 
-_CATALOGUES: dict = {}
-
 
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommender's candidates with min-max vectors, built once per session."""
-    key = (id(spark), data_dir)
-    if key not in _CATALOGUES:
-        rows = min_max_rows(spark, data_dir).select("track_id", "track_name", "scaled")
-        out = job_folder(spark, "recommender_catalogue")
-        rows.write.parquet(out)
-        _CATALOGUES[key] = spark.read.parquet(out).persist()
-    return _CATALOGUES[key]
+    """The recommender's candidates with min-max vectors, as a table of this run."""
+    rows = min_max_rows(spark, data_dir).select("track_id", "track_name", "scaled")
+    return stored_table(rows, "recommender_catalogue")
 
 
 def similar_tracks(spark: SparkSession, data_dir: str, seed: str | None = None, k: int = 10) -> DataFrame:

@@ -1,76 +1,61 @@
-"""Stream jobs run end to end: the tables are staged as arrival-ordered
-landing drops, the stream processes the first drops, stops, and is restarted
-from its checkpoint when the remaining drops land. The result is read from the
-stream's output table."""
+"""Stream jobs over the tables of a folder.
+
+Each job reads its table as a stream, works through what has landed and returns
+the figures from the stream's output table. The streams themselves, with
+folders and checkpoints of the caller's choice, are in ``trackframe.streaming``.
+"""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackframe.operators.cleaning import mean_scalar
 from trackframe.plans import ml
 from trackframe.sources.storage import job_folder
-from trackframe.sources.tables import read_table, read_tracks
+from trackframe.sources.tables import read_table, read_tracks, table_path
 from trackframe.streaming import jobs as S
-from trackframe.streaming.common import latest_batch, read_batches, stage_chunks
-
-DROPS = 3
+from trackframe.streaming.common import latest_batch, read_batches
 
 
-def _two_runs(spark: SparkSession, df: DataFrame, order, job: str, run) -> str:
+def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    """The output table and the checkpoint of one run."""
     root = job_folder(spark, job)
-    landing, out, checkpoint = (os.path.join(root, p) for p in ("landing", "out", "checkpoint"))
-    stage_chunks(df, landing, order, DROPS, 0, DROPS - 1)
-    run(landing, out, checkpoint)
-    stage_chunks(df, landing, order, DROPS, DROPS - 1, DROPS)
-    run(landing, out, checkpoint)
-    return out
+    return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
 def genre_market_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    tracks = read_tracks(spark, data_dir)
-    out = _two_runs(
-        spark, tracks, F.xxhash64(*tracks.columns), "genre_market_counts_stream",
-        lambda landing, o, c: S.genre_market_totals(spark, landing, tracks.schema, o, c),
-    )
+    out, checkpoint = _folders(spark, "genre_market_counts_stream")
+    S.genre_market_totals(spark, table_path(data_dir, "tracks"), read_tracks(spark, data_dir).schema, out, checkpoint)
     return latest_batch(spark, out).select("genre", "market", "count")
 
 
 def artist_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tracks = read_tracks(spark, data_dir)
-    mean = tracks.select(mean_scalar(tracks)).first()[0]
-    out = _two_runs(
-        spark, tracks, F.xxhash64(*tracks.columns), "artist_popularity_stream",
-        lambda landing, o, c: S.artist_means(spark, landing, tracks.schema, o, c, mean),
-    )
-    updates = read_batches(spark, out, None)
-    newest = updates.groupBy("artist").agg(F.max_by(F.struct("popularity_sum", "track_count"), "batch").alias("s"))
-    return newest.select(
-        "artist",
-        (F.col("s.popularity_sum") / F.col("s.track_count")).alias("average_popularity"),
-        F.col("s.track_count").cast("bigint").alias("track_count"),
-    )
+    mean = tracks.select(mean_scalar(tracks)).first()
+    out, checkpoint = _folders(spark, "artist_popularity_stream")
+    S.artist_means(spark, table_path(data_dir, "tracks"), tracks.schema, out, checkpoint, mean[0] if mean else None)
+    return S.current_artist_means(spark, out)
+
+
+def genre_popularity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_table(spark, data_dir, "track_files")
+    out, checkpoint = _folders(spark, "genre_popularity_stream")
+    S.genre_popularity_sums(spark, table_path(data_dir, "track_files"), files.schema, out, checkpoint)
+    return S.current_genre_popularity(spark, out)
 
 
 def merge_json_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "track_files")
-    out = _two_runs(
-        spark, files, F.col("landed_at").cast("double"), "merge_json_files_stream",
-        lambda landing, o, c: S.merge_landed_files(spark, landing, files.schema, o, c),
-    )
-    return read_batches(spark, os.path.join(out, "records"), None).select(
-        "file_name", "position", "record_json", "landed_at"
-    )
+    out, checkpoint = _folders(spark, "merge_json_files_stream")
+    S.merge_landed_files(spark, table_path(data_dir, "track_files"), files.schema, out, checkpoint)
+    return read_batches(spark, os.path.join(out, "records"), S.MERGED_SCHEMA).select("file_name", "position", "record_json", "landed_at")
 
 
 def similar_tracks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "recommend_requests")
     cands = ml.candidates(spark, data_dir)
-    out = _two_runs(
-        spark, requests, F.col("requested_at").cast("double"), "similar_tracks_stream",
-        lambda landing, o, c: S.answer_stream(spark, landing, requests.schema, o, c, cands),
-    )
-    return read_batches(spark, out, None).select("request_id", "rank", "track_id", "distance")
+    out, checkpoint = _folders(spark, "similar_tracks_stream")
+    S.answer_stream(spark, table_path(data_dir, "recommend_requests"), requests.schema, out, checkpoint, cands)
+    return read_batches(spark, out, S.ANSWER_SCHEMA).select("request_id", "rank", "track_id", "distance")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackframe.functions._util import as_col
-from trackframe.schema import TRACK_COLUMNS, column_for_header
+from trackframe.schema import HEADER_TO_COLUMN, TRACK_COLUMNS, column_for_header
 
 
 def read_landed_files(spark: SparkSession, folder: str, glob: str = "*json") -> DataFrame:
@@ -121,6 +121,22 @@ def flatten_paths(records: DataFrame, record: str = "record") -> DataFrame:
     return leaf_paths(records, record).groupBy(F.concat_ws(".", "keys").alias("path")).agg(F.count(F.lit(1)).alias("records"))
 
 
+def track_header_paths(paths: DataFrame) -> DataFrame:
+    """The ``keys`` that spell a header of the track table, such as ``Album.Name``."""
+    letters = F.regexp_replace(F.lower(F.concat_ws("", "keys")), r"[^\p{L}\p{N}]", "")
+    return paths.filter(letters.isin(*HEADER_TO_COLUMN))
+
+
+def track_rows(records: DataFrame) -> DataFrame:
+    """The typed track columns of every record, with its other columns.
+
+    ``records`` is read twice, so it should be a stored table. Only the
+    spellings of known headers come to the driver, whatever keys the data hold.
+    """
+    paths = [r["keys"] for r in track_header_paths(leaf_paths(records)).distinct().collect()]
+    return flatten_records(records, paths)
+
+
 def python_list_text(arr: Column | str) -> Column:
     """An array of strings as Python list text, e.g. ``['A', "Rock N' Owls"]``:
     single quotes, or double quotes for items holding an apostrophe and no

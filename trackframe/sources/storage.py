@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,6 +35,13 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "trackframe", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_table(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh job folder and read back, which cuts its lineage."""
+    out = job_folder(df.sparkSession, job)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()

@@ -5,38 +5,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from trackframe.sources.storage import list_names
 
 
-def _in_chunk(key: Column, lo: float | None, hi: float | None) -> Column:
-    k = key.cast("double")
-    inside = (F.lit(True) if lo is None else k > F.lit(lo)) & (F.lit(True) if hi is None else k <= F.lit(hi))
-    # Rows without an order key land with the first drop.
-    return (inside | k.isNull()) if lo is None else inside
-
-
-def stage_chunks(df: DataFrame, folder: str, order: Column, chunks: int, first: int = 0,
-                 last: int | None = None) -> None:
-    """Write ``df`` into ``folder`` as ``chunks`` arrival-ordered Parquet
-    drops (chunk ``first`` .. ``last - 1``), one write per drop, so the file
-    source sees them in that order. Rows are split at quantiles of ``order``."""
-    last = chunks if last is None else last
-    cuts = [i / chunks for i in range(1, chunks)]
-    bounds = df.select(F.percentile_approx(order.cast("double"), cuts, 100000).alias("b")).first()["b"] if cuts else []
-    edges = [None] + list(bounds or []) + [None]
-    if len(edges) != chunks + 1:
-        edges = [None] * (chunks + 1)
-    for i in range(first, last):
-        part = df.filter(_in_chunk(order, edges[i], edges[i + 1]))
-        part.write.mode("append").parquet(os.path.join(folder, f"drop-{i:05d}"))
-
-
 def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 8) -> DataFrame:
-    """A file-source stream over the Parquet drops below ``folder``."""
+    """A file-source stream over the Parquet files at or below ``folder``."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -67,11 +43,11 @@ def batch_ids(spark: SparkSession, folder: str) -> list[int]:
     return [int(n.split("=", 1)[1]) for n in list_names(spark, folder) if n.startswith("batch=")]
 
 
-def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All batch folders as one table with a ``batch`` column."""
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """All batch folders as one table with a ``batch`` column; empty before the first batch."""
     if not batch_ids(spark, folder):
-        return spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
-    return spark.read.parquet(folder)
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return spark.read.schema(f"{schema}, batch long").parquet(folder)
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
