@@ -140,7 +140,8 @@ def test_links_and_classes_match_all_pairs(docs, texts):
         assert found == {3 * i: (3 * root[i], links[i], root[i] == i) for i in range(len(texts))}
 
 
-def test_removed_bytes_match_a_scan_of_all_windows(docs, texts):
+def _scan(texts):
+    """What a scan of all windows of 100 bytes removes: kept bytes, size, removed bytes and spans by id."""
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
@@ -151,8 +152,19 @@ def test_removed_bytes_match_a_scan_of_all_windows(docs, texts):
                 gone[s : s + 100] = b"\1" * 100
             seen.add(window)
         expected[3 * i] = (bytes(b for b, g in zip(data, gone) if not g), len(data), sum(gone), len(re.findall(b"\1+", bytes(gone))))
-    found = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeated_passages.remove_repeated_passages(docs, task_bytes=5000).collect()}
-    assert found == expected
+    return expected
+
+
+def _removed(docs, **sizes):
+    return {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeated_passages.remove_repeated_passages(docs, **sizes).collect()}
+
+
+def test_removed_bytes_match_a_scan_of_all_windows(docs, texts):
+    assert _removed(docs, task_bytes=5000) == _scan(texts)
+
+
+def test_texts_of_several_pieces_lose_repeats_only(docs, texts):
+    assert _removed(docs, piece_bytes=1000) == _scan(texts)
 
 
 def test_fingerprints_share_long_passages(spark):

@@ -166,12 +166,14 @@ def window_minima(data: np.ndarray, offsets: np.ndarray, gram: int, window: int,
 
     Of equal hashes in a window the rightmost is chosen. Equal windows choose
     the same gram, wherever they are. Windows do not cross rows, so rows shorter
-    than ``window`` get none. Long rows are handled in overlapping pieces.
+    than ``window`` get none. Rows longer than ``size`` are handled in
+    overlapping pieces of four times that; a gram that windows of two pieces
+    choose comes once.
     """
     low, rows = 0, len(offsets) - 1
     while low < rows:
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1)
-        first, last = int(offsets[low]), int(offsets[high])
+        first, last, latest = int(offsets[low]), int(offsets[high]), -1
         for a in range(first, last, 4 * size):
             b = min(last, a + 4 * size)
             base, end = max(first, a - window), min(last, b + 2 * window)
@@ -199,5 +201,9 @@ def window_minima(data: np.ndarray, offsets: np.ndarray, gram: int, window: int,
                 continue
             chosen = chosen[np.append(True, chosen[1:] != chosen[:-1])]
             at = (_PLACE - (chosen & _PLACE)).astype(np.int64)
+            at = at[int(at[0] + base == latest) :]
+            if not len(at):
+                continue
+            latest = int(at[-1]) + base
             yield Selected(np.searchsorted(offsets, at + base, side="right") - 1, at + base, hashes[at], rolling, base)
         low = high

@@ -116,6 +116,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     task_bytes: int = 1 << 20,
+    piece_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Adds ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` (long).
 
@@ -126,7 +127,8 @@ def remove_repeated_passages(
     begin within a character; ``kept_text`` makes text of it. Null texts count
     as empty. Null and repeated ids are replaced by row numbers in order of id
     and text (see ``with_row_key``). Input columns called like the new ones are
-    replaced.
+    replaced. Texts longer than ``piece_bytes`` are searched in pieces of four
+    times that, which makes no difference to the result.
     """
     docs = with_row_key(without(docs, ["kept", "n_bytes", "n_removed", "n_spans", "_key", "_ranges"]), id_column, text_column, "_key")
     reach = length - ANCHOR
@@ -136,7 +138,7 @@ def remove_repeated_passages(
             keys = batch.column("_key").to_numpy()
             data, offsets = text_bytes(batch.column(text_column))
             parts = []
-            for s in window_minima(data, offsets, ANCHOR, length):
+            for s in window_minima(data, offsets, ANCHOR, length, piece_bytes):
                 start, stop = np.maximum(offsets[s.row], s.at - reach), np.minimum(offsets[s.row + 1], s.at + length)
                 around = mix(s.rolling(start - s.base, stop - s.base) + (s.at - start).astype(np.uint64))
                 parts.append((s.hash.view(np.int64), around.view(np.int64), keys[s.row], start - offsets[s.row], stop - start))
