@@ -167,6 +167,23 @@ def test_texts_of_several_pieces_lose_repeats_only(docs, texts):
     assert _removed(docs, piece_bytes=1000) == _scan(texts)
 
 
+def test_lines_common_to_many_texts_are_compared_in_small_groups(spark, monkeypatch):
+    rng = random.Random(12)
+    line, longer = _prose(rng, 12)[:70], _prose(rng, 30)[:98]
+    texts = [f"{_prose(rng, 20)} {rng.choice('abc')}{rng.choice([line, longer])}{rng.choice('abc')}{rng.choice('de')} {_prose(rng, 20)}" for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("doc_id * 3 as doc_id", "text")
+    compare = repeated_passages._later_windows
+
+    def small(table, length):
+        assert table.num_rows < 100
+        return compare(table, length)
+
+    monkeypatch.setattr(repeated_passages, "_later_windows", small)
+    for many in (2, 32):
+        monkeypatch.setattr(repeated_passages, "MANY", many)
+        assert _removed(docs, task_bytes=5000) == _scan(texts)
+
+
 def test_fingerprints_share_long_passages(spark):
     rng = random.Random(8)
     one = _prose(rng, 80)

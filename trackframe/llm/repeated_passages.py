@@ -9,6 +9,10 @@ extension on the Burrows-Wheeler order: a boundary of length l between suffixes
 becomes one of length l + 1 between the suffixes that start one byte earlier.
 The expansion stops at the minimum length; suffixes that no boundary separates
 by then start with the same window.
+
+A common line may give an anchor more different surroundings than a task holds.
+Their windows are hashed instead and dealt out by hash, so that no task needs
+all surroundings of an anchor.
 """
 
 from __future__ import annotations
@@ -21,10 +25,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackframe.llm.arrays import mix, slices, text_bytes, window_minima
+from trackframe.llm.arrays import Rolling, mix, slices, text_bytes, window_minima
 from trackframe.llm.rows import stored, with_row_key, without
 
-ANCHOR = 32
+ANCHOR, MANY = 32, 32
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -110,6 +114,29 @@ def _later_windows(table: pa.Table, length: int) -> pa.Table:
     return pa.table({"_key": key[opens], "_start": start[opens], "_stop": start[closes] + length})
 
 
+def _window_hashes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every window in surroundings.
+
+    ``_again`` marks those that occur earlier in the batch. They get hashes of
+    their own, so that a hash comes from each batch once.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        data, offsets = text_bytes(batch.column("_bytes").view(pa.string()))
+        count = np.diff(offsets) - length + 1
+        row = np.repeat(np.arange(len(count)), count)
+        inner = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        window = Rolling(data).grams(length)[offsets[row] + inner]
+        key, start = batch.column("_key").to_numpy()[row], batch.column("_start").to_numpy()[row] + inner
+        order = np.lexsort((start, key, window))
+        window, key, start = window[order], key[order], start[order]
+        head = np.maximum.accumulate(np.where(np.append(True, window[1:] != window[:-1]), np.arange(len(window)), 0))
+        again = (key != key[head]) | (start != start[head])  # surroundings may overlap and have the same window
+        window[again] = mix(np.arange(int(again.sum()), dtype=np.uint64) + window[again])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (window.view(np.int64), key, start, again)], names=["_window", "_key", "_start", "_again"])
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     length: int = 100,
@@ -149,15 +176,24 @@ def remove_repeated_passages(
                 again = np.append(False, (anchor[1:] == anchor[:-1]) & (around[1:] == around[:-1]))
                 # Repeats within the batch are settled: they need no company.
                 anchor[again] = mix(np.arange(int(again.sum()), dtype=np.uint64) + anchor[again].view(np.uint64)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, around, key[order], start[order], size[order], again)], names=["_anchor", "_around", "_key", "_start", "_size", "_again"])
+                # Of an anchor with many surroundings in the batch, two show that they differ. The others need not meet them.
+                new = np.flatnonzero(~again)
+                heads = np.flatnonzero(np.append(True, anchor[new[1:]] != anchor[new[:-1]]))
+                count = np.diff(np.append(heads, len(new)))
+                many = np.repeat(count > MANY, count)
+                many[heads] = many[heads + count - 1] = False
+                others = new[many]
+                apart = np.zeros(len(anchor), np.int64)
+                apart[others] = around[others]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, apart, around, key[order], start[order], size[order], again)], names=["_anchor", "_apart", "_around", "_key", "_start", "_size", "_again"])
 
-    found = docs.select("_key", text_column).mapInArrow(anchors, "_anchor long, _around long, _key long, _start long, _size long, _again boolean")
-    same = Window.partitionBy("_anchor", "_around").orderBy("_again", "_key", "_start")
-    near = Window.partitionBy("_anchor")
+    found = docs.select("_key", text_column).mapInArrow(anchors, "_anchor long, _apart long, _around long, _key long, _start long, _size long, _again boolean")
+    same = Window.partitionBy("_anchor", "_apart", "_around").orderBy("_again", "_key", "_start")
+    near = Window.partitionBy("_anchor", "_apart")
     judged = (
-        found.repartition("_anchor")
+        found.repartition("_anchor", "_apart")
         .withColumn("_nth", F.row_number().over(same))
-        .withColumn("_differ", F.min("_around").over(near) != F.max("_around").over(near))
+        .withColumn("_differ", (F.col("_apart") != 0) | (F.min("_around").over(near) != F.max("_around").over(near)))
         .withColumn("_again", F.col("_again") | (F.col("_nth") > 1))
         .where("_again or _differ")
         .select("_anchor", "_key", "_start", (F.col("_start") + F.col("_size")).alias("_stop"), "_again")
@@ -165,7 +201,10 @@ def remove_repeated_passages(
     judged = stored(judged, "anchors")
 
     asked = judged.where("not _again")
-    places = asked.groupBy("_key").agg(F.collect_list(F.struct("_start", "_stop", "_anchor")).alias("_places"))
+    crowded = asked.groupBy("_anchor").count().where(F.col("count") > task_bytes // (length + reach))
+    crowded = stored(crowded.select("_anchor", F.lit(True).alias("_crowded")), "crowded-anchors")
+    asked = asked.join(crowded, "_anchor", "left").withColumn("_crowded", F.col("_crowded").isNotNull())
+    places = asked.groupBy("_key").agg(F.collect_list(F.struct("_start", "_stop", "_anchor", "_crowded")).alias("_places"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,17 +215,22 @@ def remove_repeated_passages(
             start, stop, anchor = (flat.field(i).to_numpy() for i in range(3))
             raw, base = data.tobytes(), offsets[row]
             pieces = [raw[a:b] for a, b in zip(base + start, base + stop)]
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(batch.column("_key").to_numpy()[row]), pa.array(start), pa.array(pieces, pa.binary())], names=["_anchor", "_key", "_start", "_bytes"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(batch.column("_key").to_numpy()[row]), pa.array(start), pa.array(pieces, pa.binary()), flat.field(3)], names=["_anchor", "_key", "_start", "_bytes", "_crowded"])
 
-    tasks = 1 + asked.count() * (length + reach) // task_bytes
+    tasks = 1 + asked.where("not _crowded").count() * (length + reach) // task_bytes
+    around = docs.select("_key", text_column).join(places, "_key").mapInArrow(surroundings, "_anchor long, _key long, _start long, _bytes binary, _crowded boolean")
     compared = (
-        docs.select("_key", text_column)
-        .join(places, "_key")
-        .mapInArrow(surroundings, "_anchor long, _key long, _start long, _bytes binary")
+        around.where("not _crowded")
+        .drop("_crowded")
         .groupBy(F.pmod(F.xxhash64("_anchor"), F.lit(tasks)).alias("_task"))
         .applyInArrow(lambda table: _later_windows(table, length), "_key long, _start long, _stop long")
     )
     ranges = judged.where("_again").select("_key", "_start", "_stop").union(compared)
+    if not crowded.isEmpty():
+        windows = around.where("_crowded").mapInArrow(lambda batches: _window_hashes(batches, length), "_window long, _key long, _start long, _again boolean")
+        # Rank 1 is the first place, also where it comes from two surroundings.
+        ranked = windows.withColumn("_rank", F.rank().over(Window.partitionBy("_window").orderBy("_again", "_key", "_start")))
+        ranges = ranges.union(ranked.where("_again or _rank > 1").select("_key", "_start", F.col("_start") + length))
     by_doc = ranges.groupBy("_key").agg(F.collect_list(F.struct("_start", "_stop")).alias("_ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
