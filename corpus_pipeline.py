@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order. Each takes (spark, docs, sf_dir), where docs
 is what the step before has written, and returns a DataFrame: all but the last
-the columns of ``documents``. ``run`` applies them to a folder's documents.
+the columns of ``documents``, and from the mix on each document's place in it.
+``run`` applies them to a folder's documents.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from trackframe.llm.jobs import vocabulary_path
 from trackframe.llm.languages import fit_languages, label_languages
 from trackframe.llm.mixing import mix_sources, tempered_weights
 from trackframe.llm.near_duplicates import near_duplicates
-from trackframe.llm.packing import pack, token_pieces
+from trackframe.llm.packing import pack_in_order, token_pieces
 from trackframe.llm.repeated_passages import kept_text, remove_repeated_passages
 from trackframe.llm.rows import stored
 
@@ -43,14 +44,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts the documents in the order of the mix: file after file, row after row."""
-    mixed = mix_sources(docs, tempered_weights(docs, "source"))
-    return mixed.repartitionByRange("mix_slot", "mix_row").sortWithinPartitions("mix_slot", "mix_row").select(docs.columns)
+    """Gives every document its place in the mix: ``mix_slot``, and ``mix_row`` within it."""
+    return mix_sources(docs, tempered_weights(docs, "source")).select(*docs.columns, "mix_slot", "mix_row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's token pieces in sequences of 1024 tokens."""
-    return pack(token_pieces(docs, vocabulary_path(), capacity=1024).drop("ids"), capacity=1024)
+    """Places every document's token pieces in sequences of 1024 tokens, numbered in the order of the mix."""
+    mixed = docs.repartitionByRange("mix_slot", "mix_row").sortWithinPartitions("mix_slot", "mix_row")
+    return pack_in_order(token_pieces(mixed, vocabulary_path(), capacity=1024), capacity=1024).drop("ids")
 
 
 STAGES = [

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trackframe.llm import arrays, fingerprints, host_quality, languages, mixing, near_duplicates, packing, repeated_passages, scoring, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, SLOT int"
@@ -107,6 +108,31 @@ def test_pieces_are_the_tokens_and_fill_sequences(docs, texts):
         assert ends <= capacity
 
 
+def test_sequences_follow_the_mix(spark):
+    rng = random.Random(3)
+    rows = [(i, _prose(rng, 450 if i % 2 else 40), None, "long" if i % 2 else "short", 0) for i in range(400)]
+    mixed = corpus_pipeline.order_by_mix(spark, spark.createDataFrame(rows, SCHEMA.replace("SLOT", "n")), "").localCheckpoint()
+    place = {r.doc_id: i for i, r in enumerate(mixed.orderBy("mix_slot", "mix_row").collect())}
+    first = {}
+    for r in corpus_pipeline.pack_sequences(spark, mixed.orderBy("doc_id"), "").collect():
+        first[r.sequence_id] = min(first.get(r.sequence_id, len(rows)), place[r.doc_id])
+    assert sorted(first) == list(range(len(first)))
+    assert [first[i] for i in range(len(first))] == sorted(first.values())
+
+
+def test_rows_stay_in_their_band(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.randint(1, 40)) for i in range(1000)]
+    packed = packing.pack_in_order(spark.createDataFrame(rows, "i long, length long").coalesce(1), capacity=40, band=100).orderBy("i").collect()
+    bands = [[r.sequence_id for r in packed[i : i + 100]] for i in range(0, 1000, 100)]
+    assert all(max(a) + 1 == min(b) for a, b in zip(bands, bands[1:]))
+    ends = Counter()
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+    assert max(ends.values()) <= 40
+
+
 def test_schedule_stays_within_a_block_of_every_share():
     for weights in ({"a": 1.0}, {"a": 5, "b": 3, "c": 1, "d": 0.01}, {str(i): i + 1 for i in range(30)}):
         blocks = mixing.blocks_per_period(weights, 500)

@@ -203,3 +203,57 @@ def pack(pieces: DataFrame, capacity: int = 1024, length_column: str = "length")
     packed = ranked.join(F.broadcast(plan), fits).select(*pieces.columns, (F.col("_rank") + F.col("_shift")).alias("sequence_id"), "offset")
     idle = rows.where(length.isNull() | (length <= 0)).select(*pieces.columns, F.lit(None).cast("long").alias("sequence_id"), F.lit(None).cast("long").alias("offset"))
     return packed.unionByName(idle)
+
+
+def pack_in_order(pieces: DataFrame, capacity: int = 1024, band: int = 8192) -> DataFrame:
+    """Adds ``sequence_id`` and ``offset`` (long) so that sequences follow the rows' order.
+
+    The order is that of the partitions and of the rows in them. Each ``band`` of
+    rows is packed by itself, and its sequences are numbered by their first rows:
+    no row leaves its band, whatever the size of the corpus. Lengths go from 1 to
+    ``capacity``. Input columns called like the new ones are replaced.
+    """
+    pieces = without(pieces, ["sequence_id", "offset", "_part"])
+    columns = pieces.columns
+
+    def placed(table: pa.Table, before: int) -> tuple[pa.Table, int]:
+        lengths = table.column("length").to_numpy()
+        if len(lengths) and not 0 < lengths.min() <= lengths.max() <= capacity:
+            raise ValueError(f"lengths must be from 1 to {capacity}")
+        sizes, first, count = np.unique(np.sort(lengths), return_index=True, return_counts=True)
+        order, given = np.argsort(lengths, kind="stable"), dict(zip(sizes.tolist(), first.tolist()))
+        sequence, offset, n = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
+        for members, times in plan_sequences(dict(zip(sizes.tolist(), count.tolist())), capacity):
+            at = 0
+            for size in members:
+                rows = order[given[size] : given[size] + times]
+                sequence[rows], offset[rows] = n + np.arange(times), at
+                given[size] += times
+                at += size
+            n += times
+        _, heads = np.unique(sequence, return_index=True)
+        number = np.empty(n, np.int64)
+        number[np.argsort(heads)] = before + np.arange(n)
+        return table.append_column("sequence_id", pa.array(number[sequence])).append_column("offset", pa.array(offset)), before + n
+
+    def in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows, before = [], 0, 0
+        for batch in batches:
+            while batch.num_rows:
+                part = batch.slice(0, band - rows)
+                batch = batch.slice(part.num_rows)
+                waiting.append(part)
+                rows += part.num_rows
+                if rows == band:
+                    table, before = placed(pa.Table.from_batches(waiting), before)
+                    yield from table.to_batches()
+                    waiting, rows = [], 0
+        if waiting:
+            yield from placed(pa.Table.from_batches(waiting), before)[0].to_batches()
+
+    numbered = pieces.withColumn("_part", F.spark_partition_id().cast("long"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema)
+    packed = stored(numbered.mapInArrow(in_bands, f"{schema}, sequence_id long, offset long"), "packed-bands")
+    counts = packed.groupBy("_part").agg((F.max("sequence_id") + 1).alias("_rows"))
+    before = stored(running_offsets(counts, [], "_part", "_rows", "_before").drop("_rows"), "sequence-offsets")  # a row for each partition
+    return packed.join(before, "_part").select(*columns, (F.col("sequence_id") + F.col("_before")).alias("sequence_id"), "offset")
