@@ -49,9 +49,13 @@ def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's token pieces in sequences of 1024 tokens, numbered in the order of the mix."""
+    """Places every document's token pieces in sequences of 1024 tokens, numbered in the order of the mix.
+
+    Each row holds a piece's tokens (``ids``, little-endian 32-bit) and where they
+    go: a sequence is its rows' ``ids`` in order of ``offset``.
+    """
     mixed = docs.repartitionByRange("mix_slot", "mix_row").sortWithinPartitions("mix_slot", "mix_row")
-    return pack_in_order(token_pieces(mixed, vocabulary_path(), capacity=1024), capacity=1024).drop("ids")
+    return pack_in_order(token_pieces(mixed, vocabulary_path(), capacity=1024), capacity=1024)
 
 
 STAGES = [

@@ -120,6 +120,20 @@ def test_sequences_follow_the_mix(spark):
     assert [first[i] for i in range(len(first))] == sorted(first.values())
 
 
+def test_sequences_can_be_built_from_the_result(spark):
+    rng = random.Random(7)
+    rows = [(i, _prose(rng, rng.choice([5, 50, 900])), None, "s", 0) for i in range(40)]
+    mixed = corpus_pipeline.order_by_mix(spark, spark.createDataFrame(rows, SCHEMA.replace("SLOT", "n")), "")
+    sequences = {}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, mixed, "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        tokens = sequences.setdefault(r.sequence_id, [])
+        assert r.offset == len(tokens)
+        tokens += np.frombuffer(r.ids, "<u4").tolist()
+    encode = packing._encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode_ordinary
+    assert max(map(len, sequences.values())) <= 1024
+    assert Counter(t for s in sequences.values() for t in s) == Counter(t for r in rows for t in [*encode(r[1]), 2])
+
+
 def test_rows_stay_in_their_band(spark):
     rng = random.Random(5)
     rows = [(i, rng.randint(1, 40)) for i in range(1000)]
