@@ -18,6 +18,7 @@ from trackframe.llm.near_duplicates import near_duplicates
 from trackframe.llm.packing import pack, token_pieces
 from trackframe.llm.repeated_passages import remove_repeated_passages
 from trackframe.llm.scoring import score_texts
+from trackframe.llm.sentencepieces import decode_ids, encode_text
 from trackframe.llm.sharding import shuffle_into_shards
 from trackframe.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -92,3 +93,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every text without the passages that occur earlier."""
     cut = remove_repeated_passages(documents(spark, data_dir).select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pieced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every text and what they decode to, as checksums."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = documents(spark, data_dir).select("doc_id", encode_text(model)("text").alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(model)("ids").cast("binary"), 256).alias("decoded_sha256"),
+    )
