@@ -2,6 +2,6 @@
 
 Each module holds one operator over a table of documents: sharding, packing,
 language-model scoring, host quality rules, fingerprints, language labels,
-toxicity scores, source mixing, near-duplicate joins and repeated-passage
-removal. ``jobs`` applies them to the tables of a folder.
+toxicity scores, source mixing, near-duplicate joins, repeated-passage removal,
+SentencePiece coding, conversation repair and phrase mining. ``jobs`` applies them to the tables of a folder.
 """

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackframe.llm.collocations import best_collocations, collocations
 from trackframe.llm.host_quality import judge_hosts
 from trackframe.llm.languages import fit_languages, label_languages
 from trackframe.llm.mixing import mix_sources, tempered_weights
@@ -104,3 +105,9 @@ def pieced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(decode_ids(model)("ids").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most strongly bound phrases of two or three words in each language."""
+    best = best_collocations(collocations(documents(spark, data_dir)), each=2000)
+    return best.select(F.col("group").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
