@@ -124,21 +124,29 @@ def _group_hashes(groups: pa.Array) -> np.ndarray:
     return Rolling(data)(offsets[:-1], offsets[1:])
 
 
-def _counts(texts: DataFrame, longest: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None, held: int = 1 << 22) -> DataFrame:
-    """Hashes of phrases and how often they occur.
+def _common(texts: DataFrame, least: int, longest: int, bits: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None, held: int = 1 << 22) -> tuple[np.ndarray, np.ndarray]:
+    """Bit tables of the phrases that occur ``least`` times: those of fewer than ``longest`` words, and all.
 
-    Without ``proposed``, all phrases of fewer than ``longest`` words. Else all words,
-    and the phrases whose first and last words but one are ``proposed``; of these only
-    the ones that were not so ``before``, if that is given. The last bit of a hash
-    tells phrases of ``longest`` words from shorter ones.
+    Without ``proposed``, the phrases of fewer than ``longest`` words are counted. Else
+    all words, and the phrases whose first and last words but one are ``proposed``; of
+    these only the ones that were not so ``before``, if that is given.
+
+    Each shuffle partition adds up a range of hashes. Tasks send it one row with all its
+    counts at a time, and the driver gets at most one for every 64 bits of a table.
     """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
 
         def summed() -> pa.RecordBatch:
             hashes, times = np.unique(np.concatenate(found), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], names=["hash", "times"])
+            found.clear()
+            bounds = np.append(np.searchsorted(hashes, edges), len(hashes))
+            spans = [(i, slice(low, high)) for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])) if high > low]
+            columns = [i for i, _ in spans], [hashes[s].tobytes() for _, s in spans], [times[s].astype(np.uint32).tobytes() for _, s in spans]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["part", "hashes", "times"])
 
         for batch in batches:
             group = _group_hashes(batch.column("group"))
@@ -154,39 +162,59 @@ def _counts(texts: DataFrame, longest: int, proposed: np.ndarray | None = None,
                             if table is not None:
                                 holds = _holds(table, shorter)
                                 chosen &= (holds[:-1] & holds[1:]) == wanted
+                    # The last bit tells the longest phrases from the others.
                     hashes = levels[length - 1][chosen] & ~np.uint64(1)
                     found.append(hashes | np.uint64(length == longest))
                     size += len(hashes)
                 if size >= held:
                     yield summed()
-                    found, size = [], 0
+                    size = 0
         if found:
             yield summed()
 
-    return texts.mapInArrow(count, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
-
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, times, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
 
-def _tables(counts: DataFrame, at_least: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit tables of the phrases counted ``at_least`` so often: the shorter ones, and all.
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            every = np.concatenate([hashes, *(h for h, _ in waiting)])
+            counts = np.concatenate([times, *(t for _, t in waiting)])
+            waiting.clear()
+            order = np.argsort(every, kind="stable")
+            every = every[order]
+            first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))[: len(every)]
+            return every[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
-    Spark sets the bits; the driver gets at most one row for every 64 of them.
-    """
-    place = F.shiftrightunsigned("hash", 64 - bits)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - bits}) & 63 as int))")
-    common = counts.where(F.col("times") >= at_least).select(F.shiftright(place, 6).alias("at"), bit.alias("bit"), (F.col("hash") % 2 == 0).alias("shorter"))
-    rows = common.groupBy("at").agg(F.bit_or(F.when(F.col("shorter"), F.col("bit")).otherwise(F.lit(0).cast("long"))), F.bit_or("bit")).toArrow()
+        for batch in batches:
+            for some, of in zip(batch.column("hashes"), batch.column("times")):
+                waiting.append((np.frombuffer(some.as_buffer(), np.uint64), np.frombuffer(of.as_buffer(), np.uint32)))
+                size += len(waiting[-1][0])
+                if size > max(held, len(hashes)):
+                    (hashes, times), size = merged(), 0
+        hashes, times = merged()
+        hashes = hashes[times >= least]
+        if len(hashes):
+            place = hashes >> np.uint64(64 - bits)
+            bit = np.uint64(1) << (place & np.uint64(63))
+            at, first = np.unique(place >> np.uint64(6), return_index=True)
+            shorter = np.where(hashes & np.uint64(1) == 0, bit, np.uint64(0))
+            columns = at, np.bitwise_or.reduceat(shorter, first), np.bitwise_or.reduceat(bit, first)
+            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["at", "shorter", "every"])
+
+    counts = texts.mapInArrow(count, "part int, hashes binary, times binary")
+    rows = counts.repartitionById(parts, "part").mapInArrow(add, "at long, shorter long, every long").toArrow()
     tables = np.zeros((2, 1 << (bits - 6)), np.int64)
-    tables[:, rows.column(0).to_numpy()] = [rows.column(1).to_numpy(), rows.column(2).to_numpy()]
+    for table, column in zip(tables, rows.columns[1:]):
+        np.bitwise_or.at(table, rows.column(0).to_numpy(), column.to_numpy())
     return tables[0].view(np.uint8), tables[1].view(np.uint8)
 
 
 def common_phrases(texts: DataFrame, least: int, longest: int, sample: float, bits: int) -> np.ndarray:
     """A bit table that holds every word and phrase with ``least`` occurrences in its group."""
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sample * (1 << 20)))
-    proposed, _ = _tables(_counts(chosen, longest), max(2, int(least * sample / 2)), bits)
+    proposed, _ = _common(chosen, max(2, int(least * sample / 2)), longest, bits)
     before, common = None, np.zeros_like(proposed)
     while True:
-        shorter, every = _tables(_counts(texts, longest, proposed, before), least, bits)
+        shorter, every = _common(texts, least, longest, bits, proposed, before)
         common |= every
         if not (shorter & ~proposed).any():
             return common
