@@ -105,14 +105,19 @@ def encode_text(model_path: str):
 
 
 def decode_ids(model_path: str):
-    """A function from a column of ids to their text; null and no ids give an empty one."""
+    """A function from a column of ids to their text; null and no ids give an empty one.
+
+    A null among the ids counts as 0, the unknown piece.
+    """
 
     @F.arrow_udf(T.StringType())
     def decode(ids: pa.Array) -> pa.Array:
         sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
         model, texts = _table(model_path).model, []
         for part in _by_size(ids, sizes, 1 << 20):
-            texts += model.decode([x or [] for x in part.to_pylist()])
+            flat = pc.fill_null(part.flatten(), 0).to_numpy().tolist()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)).tolist()
+            texts += model.decode([flat[a:b] for a, b in zip([0, *ends], ends)])
         return pa.array(texts, pa.string())
 
     return decode
