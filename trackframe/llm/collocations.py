@@ -92,7 +92,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, overlap: int, size: int) -
         low = high
 
 
-def words_of(texts: pa.Array, longest: int, size: int = 4 << 20) -> Iterator[Words]:
+def words_of(texts: pa.Array, longest: int, size: int = 1 << 20) -> Iterator[Words]:
     """The words of a column, with the letters A-Z in lower case, stretch by stretch."""
     data, offsets = text_bytes(texts)
     for low, high, begin, fresh, stop in _stretches(data, offsets, longest - 1, size):
@@ -124,7 +124,7 @@ def _group_hashes(groups: pa.Array) -> np.ndarray:
     return Rolling(data)(offsets[:-1], offsets[1:])
 
 
-def _common(texts: DataFrame, least: int, longest: int, bits: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None, held: int = 1 << 22) -> tuple[np.ndarray, np.ndarray]:
+def _common(texts: DataFrame, least: int, longest: int, bits: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None, held: int = 1 << 21) -> tuple[np.ndarray, np.ndarray]:
     """Bit tables of the phrases that occur ``least`` times: those of fewer than ``longest`` words, and all.
 
     Without ``proposed``, the phrases of fewer than ``longest`` words are counted. Else
