@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+from trackframe.operators import boosting as B
 from trackframe.operators import cleaning as C
 from trackframe.operators import clustering as K
 from trackframe.operators import features as X
@@ -341,33 +344,27 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.regression_metrics(fit_boosted_popularity(spark, data_dir), "popularity", "prediction")
 
 
-def tune_popularity_model(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Cross-validated mean absolute error of boosted trees over depth and
-    learning rate (the tree learner has no L2 leaf penalty), then a refit of
-    the best setting scored on the held-out part."""
-    from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import GBTRegressor
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+#: Depth, learning rate and L2 penalty of the leaves, searched in all combinations.
+TUNING_GRID = tuple(itertools.product((3, 6, 10), (0.1, 0.01, 0.001), (1.0, 10.0)))
 
-    rows = _boost_rows(spark, data_dir)
-    out = job_folder(spark, "tune_rows")
-    rows.write.parquet(out)
-    rows = spark.read.parquet(out).withColumn("_vec", array_to_vector("scaled")).withColumn(
-        "label", F.col("label").cast("double"))
+
+def tune_popularity_model(spark: SparkSession, data_dir: str, folds: int = 3, rounds: int = 10) -> DataFrame:
+    """Cross-validated mean absolute error of boosted trees for every depth,
+    learning rate and L2 penalty; the best setting is fitted again on all
+    training rows and scored on the test rows."""
+    rows = stored_table(_boost_rows(spark, data_dir).select("track_id", "split", "label", "scaled"), "tune_rows")
     train = rows.filter(F.col("split") == "train")
-    gbt = GBTRegressor(featuresCol="_vec", labelCol="label", maxIter=10, seed=42, maxBins=64)
-    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 6]).addGrid(gbt.stepSize, [0.1, 0.01]).build()
-    ev = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mae")
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=ev, numFolds=folds, seed=42, parallelism=2)
-    model = cv.fit(train)
-    test_mae = ev.evaluate(model.bestModel.transform(rows.filter(F.col("split") == "test")))
-    best = min(range(len(grid)), key=lambda i: model.avgMetrics[i])
-    out_rows = [
-        (int(p[gbt.maxDepth]), float(p[gbt.stepSize]), float(m), i == best, float(test_mae) if i == best else None)
-        for i, (p, m) in enumerate(zip(grid, model.avgMetrics))
-    ]
-    return spark.createDataFrame(out_rows, "max_depth int, step_size double, cv_mae double, best boolean, test_mae double")
+    settings = [B.Setting(*s, held_out=f) for s in TUNING_GRID for f in range(folds)]
+    # All rows of a track fall into one fold.
+    fold = F.pmod(F.xxhash64("track_id", F.lit(42)), F.lit(folds))
+    _, errors = B.fit_boosted_trees(train, "scaled", "label", settings, fold, rounds)
+    errors = [sum(errors[i : i + folds]) / folds for i in range(0, len(errors), folds)]
+    best = min(range(len(errors)), key=errors.__getitem__)
+    (model,), _ = B.fit_boosted_trees(train, "scaled", "label", [B.Setting(*TUNING_GRID[best])], rounds=rounds)
+    test = B.predict_boosted(model, rows.filter(F.col("split") == "test"), "scaled")
+    test_error = R.regression_metrics(test, "label").first()["mae"]
+    found = [(*s, e, i == best, test_error if i == best else None) for i, (s, e) in enumerate(zip(TUNING_GRID, errors))]
+    return spark.createDataFrame(found, "max_depth int, step_size double, l2_penalty double, cv_mae double, best boolean, test_mae double")
 
 
 # ---------------------------------------------------------------- recommendation
