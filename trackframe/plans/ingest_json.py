@@ -15,6 +15,7 @@ from trackframe.operators.catalog import apply_records, current_catalog
 from trackframe.operators.cleaning import clean_tracks
 from trackframe.schema import TRACK_COLUMNS
 from trackframe.sources import json_files as J
+from trackframe.sources.json_arrays import write_json_arrays
 from trackframe.sources.sinks import read_bulk_documents, read_json, write_csv, write_json, write_search_index
 from trackframe.sources.storage import job_folder, stored_table
 from trackframe.sources.tables import read_table
@@ -55,6 +56,31 @@ def merge_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json(spark, f"{out}/records", MERGED_SCHEMA)
 
 
+def compact_landed_folders(spark: SparkSession, landing: str, out: str, file_bytes: int = 128 << 20) -> DataFrame:
+    """Merges the small ``*json`` files of every folder below ``landing``.
+
+    All records are kept, as JSON array files of about ``file_bytes`` in folders of
+    the same names below ``out/records``; the names of malformed files go to
+    ``out/malformed``. Returns the records read back: folder, track_id (null where
+    there is none) and record_json. Compacting the result again changes nothing
+    but the files' sizes.
+    """
+    files = J.read_landed_files(spark, landing)
+    report_malformed(spark, files, f"{out}/malformed")
+    write_json_arrays(_foldered(files), f"{out}/records", "folder", "record_json", file_bytes)
+    return _foldered(J.read_landed_files(spark, f"{out}/records"))
+
+
+def _foldered(files: DataFrame) -> DataFrame:
+    """The records of all valid files with the folder that each file is in."""
+    records = J.file_records(J.with_parsed(files))
+    return records.select(
+        F.regexp_extract("file_name", "^(.*)/", 1).alias("folder"),
+        F.try_variant_get("record", J.path_expr(["Track ID"]), "string").alias("track_id"),
+        F.to_json("record").alias("record_json"),
+    )
+
+
 READ_ARRAY_COLUMNS = {
     "track_id": ("Track ID", "string"),
     "track_name": ("Track Name", "string"),
@@ -133,7 +159,7 @@ def popularity_exports(files: DataFrame) -> DataFrame:
         "exported_at",
         "landed_at",
         F.try_variant_get("record", J.path_expr(["Track ID"]), "string").alias("track_id"),
-        F.try_variant_get("record", J.path_expr(["Popularity"]), "double").alias("popularity"),
+        J.number_at("record", J.path_expr(["Popularity"])).alias("popularity"),
     )
 
 

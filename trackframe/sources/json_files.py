@@ -14,18 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackframe.functions import text_to_double
 from trackframe.functions._util import as_col
 from trackframe.schema import HEADER_TO_COLUMN, TRACK_COLUMNS, column_for_header
+from trackframe.sources.storage import absolute_path
 
 
 def read_landed_files(spark: SparkSession, folder: str, glob: str = "*json") -> DataFrame:
-    """Files of a folder (not recursive) whose names match ``glob``, one row per
-    file with ``file_name`` and ``content``."""
+    """The files at and below ``folder`` whose names match ``glob``: ``file_name``,
+    the path from ``folder`` on, and ``content``, the whole text."""
+    address = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.regexp_replace(F.url_decode(address), "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     return (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", glob)
-        .text(folder)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+        spark.read.text(folder, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
+        .select(F.substring(path, F.lit(len(absolute_path(spark, folder)) + 2), F.length(path)).alias("file_name"), F.col("value").alias("content"))
     )
 
 
@@ -95,6 +97,12 @@ def path_expr(path: Sequence[str]) -> str:
     return "$" + "".join("['" + k.replace("\\", "\\\\").replace("'", "\\'") + "']" for k in path)
 
 
+def number_at(record: Column | str, path: str) -> Column:
+    """The number, or the finite decimal number spelt by the text, at ``path``;
+    null for anything else, true and false included."""
+    return text_to_double(F.try_variant_get(as_col(record), path, "string"))
+
+
 def leaf_paths(records: DataFrame, record: str = "record") -> DataFrame:
     """One row per (record, leaf): ``keys``, the nested object keys that lead to
     it. Arrays are leaves, and an object-valued key is not a leaf.
@@ -164,9 +172,9 @@ _LIST_COLUMNS = {"artists", "genres", "available_markets"}
 def _leaf_value(record: Column, keys: Sequence[str], column: str) -> Column:
     p = path_expr(keys)
     if column in _DOUBLE_COLUMNS:
-        return F.try_variant_get(record, p, "double")
+        return number_at(record, p)
     if column in _INT_COLUMNS:
-        return F.try_variant_get(record, p, "double").try_cast("int")
+        return number_at(record, p).try_cast("int")
     if column in _LIST_COLUMNS:
         return F.coalesce(
             python_list_text(F.try_variant_get(record, p, "array<string>")),

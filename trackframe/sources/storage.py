@@ -49,6 +49,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, without scheme and host."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop-supported file system."""
     fs, p = _fs(spark, path)
