@@ -16,8 +16,8 @@ from trackframe.operators import recommend as N
 from trackframe.operators import regression as R
 
 
-from trackframe.sources.storage import job_folder, stored_table
-from trackframe.sources.tables import read_table, read_tracks
+from trackframe.sources.storage import job_folder, stored_table, table_of_session
+from trackframe.sources.tables import read_table, read_tracks, table_path
 
 MEASURES = ["acousticness", "energy", "instrumentalness", "liveness", "loudness", "mode",
             "speechiness", "tempo", "time_signature", "valence"]
@@ -371,9 +371,9 @@ def tune_popularity_model(spark: SparkSession, data_dir: str, folds: int = 3, ro
 
 
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recommender's candidates with min-max vectors, as a table of this run."""
+    """The recommender's candidates with min-max vectors, loaded once per session."""
     rows = min_max_rows(spark, data_dir).select("track_id", "track_name", "scaled")
-    return stored_table(rows, "recommender_catalogue")
+    return table_of_session(rows, "recommender_catalogue", table_path(data_dir, "tracks"))
 
 
 def similar_tracks(spark: SparkSession, data_dir: str, seed: str | None = None, k: int = 10) -> DataFrame:
@@ -426,8 +426,7 @@ SELECT request_id, CAST(rank AS INTEGER) AS rank, track_id, distance FROM p WHER
 
 
 def approx_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest tracks per request, settling each seed at the first grid level
-    that finds enough tracks."""
+    """Nearest tracks per request, looked for only in the nearest parts of the space."""
     return N.answer_requests(unique_requests(spark, data_dir), candidates(spark, data_dir), approximate=True)
 
 

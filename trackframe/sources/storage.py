@@ -67,3 +67,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and time of change of the file at ``path``, or of those directly in it."""
+    fs, p = _fs(spark, path)
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)))
+
+
+#: Tables kept for as long as their application runs, by what they were made from.
+_kept: dict[tuple, str] = {}
+
+
+def table_of_session(df: DataFrame, job: str, source: str) -> DataFrame:
+    """``df`` as a table that is written once for an application and a version of ``source``.
+
+    Calls with the same ``job`` and unchanged files at ``source`` read the first one's table.
+    """
+    spark = df.sparkSession
+    key = (spark.sparkContext.applicationId, job, source, file_versions(spark, source))
+    if key not in _kept or not path_exists(spark, os.path.join(_kept[key], "_SUCCESS")):
+        folder = job_folder(spark, job)
+        df.write.parquet(folder)
+        _kept[key] = folder
+    return spark.read.schema(df.schema).parquet(_kept[key])
