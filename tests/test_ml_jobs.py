@@ -73,11 +73,11 @@ def test_sample_is_capped_and_repeatable(spark, medium):
 @pytest.mark.parametrize("size,k", [("sf0.001", 3), ("sf0.001", 7), ("sf0.1", 3)])
 def test_centres_come_to_rest(spark, size, k):
     rows = M.complete_rows(spark, os.path.join(os.environ["TEST_DATA_DIR"], size))
-    model = M.K.fit_kmeans(rows, "scaled", k)
-    labelled = M.K.assign_clusters(model, rows, "scaled").select("scaled", "cluster").toPandas()
+    centres = M.K.fit_kmeans(rows, "scaled", [k])[0][k]
+    labelled = M.K.assign_clusters(centres, rows, "scaled").select("scaled", "cluster").toPandas()
     vectors, labels = np.stack(labelled["scaled"]), labelled["cluster"].to_numpy()
     assert set(labels) == set(range(k))
-    for c, centre in enumerate(model.clusterCenters()):
+    for c, centre in enumerate(centres):
         assert np.abs(vectors[labels == c].mean(axis=0) - centre).max() < 1e-3
 
 

@@ -246,9 +246,8 @@ def silhouette_sweep(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 def cluster_best_k(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     rows, results = _sweep(spark, data_dir, seed)
-    k, _, model = K.best_k(results)
-    out = K.assign_clusters(model, rows, "scaled").select("track_id", "cluster", F.lit(k).cast("int").alias("chosen_k"))
-    return out
+    k, _, centres = K.best_k(results)
+    return K.assign_clusters(centres, rows, "scaled").select("track_id", "cluster", F.lit(k).cast("int").alias("chosen_k"))
 
 
 def point_silhouettes(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
