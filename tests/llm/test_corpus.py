@@ -254,7 +254,7 @@ def test_scores_beat_counts_on_held_out_texts(spark):
     rng = random.Random(6)
     rows = [(i, _prose(rng, 60, ["ka", "lo", "mi"] if i % 2 else ["ru", "se", "ty"])) for i in range(300)] + [(300, None), (301, "")]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("held", F.col("doc_id") % 7 == 2)
-    found = scoring.score_texts(df, ~F.col("held"), task_bytes=10_000).collect()
+    found = scoring.score_texts(df, ~F.col("held"), tasks=7).collect()
     tokens = {i: [*WORD.findall(t or ""), None] for i, t in rows}
     count = Counter(w for i, ws in tokens.items() if i % 7 != 2 for w in ws)
     total, known = sum(count.values()), len(count)

@@ -161,7 +161,7 @@ class Selected(NamedTuple):
 _PLACE = np.uint64((1 << 24) - 1)
 
 
-def window_minima(data: np.ndarray, offsets: np.ndarray, gram: int, window: int, size: int = 1 << 20) -> Iterator[Selected]:
+def window_minima(data: np.ndarray, offsets: np.ndarray, gram: int, window: int, size: int = 1 << 18) -> Iterator[Selected]:
     """Winnowing: the smallest of the gram hashes in every window of bytes.
 
     Of equal hashes in a window the rightmost is chosen. Equal windows choose

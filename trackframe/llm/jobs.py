@@ -75,7 +75,8 @@ def toxicity_scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every text; a fifth of the documents is held out."""
     docs = documents(spark, data_dir).select("doc_id", "text").withColumn("held_out", fold(5) == 0)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where("not held_out").join(labels, "doc_id"), F.col("toxic"))
+    labelled = docs.where("not held_out").select("doc_id").join(labels, "doc_id")
+    model = fit_toxicity(labelled, F.col("toxic"), texts=docs)
     return score_toxicity(docs, model).drop("text")
 
 

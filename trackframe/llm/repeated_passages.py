@@ -143,7 +143,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     task_bytes: int = 1 << 20,
-    piece_bytes: int = 1 << 20,
+    piece_bytes: int = 1 << 18,
 ) -> DataFrame:
     """Adds ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` (long).
 

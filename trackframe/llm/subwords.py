@@ -56,14 +56,16 @@ def all_words(texts: pa.Array):
     return data, next(words(texts, lower=True, rows_size=int(offsets[-1]) + 1), None)
 
 
-def labelled_sample(docs: DataFrame, label: Column, text_column: str, id_column: str, each: int, seed: int = 5) -> pa.Table:
+def labelled_sample(docs: DataFrame, label: Column, text_column: str, id_column: str, each: int, seed: int = 5, texts: DataFrame | None = None) -> pa.Table:
     """Texts and labels of at most ``each`` documents for each non-null label.
 
     The documents with the smallest seeded hashes of their ids are taken whole.
+    Their texts come from ``texts``, if that is given, so ``docs`` may be a join
+    of ids and labels alone.
     """
     order = F.xxhash64(F.lit(seed), id_column)
     ranked = docs.select(F.col(id_column).alias("_id"), label.alias("label"), order.alias("_order")).where("label is not null")
     chosen = ranked.withColumn("_n", F.row_number().over(Window.partitionBy("label").orderBy("_order", "_id"))).where(F.col("_n") <= each)
     # The sample has a bounded number of rows.
-    texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text")).where("text is not null")
+    texts = (docs if texts is None else texts).select(F.col(id_column).alias("_id"), F.col(text_column).alias("text")).where("text is not null")
     return texts.join(F.broadcast(chosen.select("_id", "label")), "_id").select("text", "label").orderBy("label", F.xxhash64("text")).toArrow()

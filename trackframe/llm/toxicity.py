@@ -108,9 +108,12 @@ def train_toxicity_model(sample: pa.Table, steps: int = 60, rate: float = 0.2, s
     return ToxicityModel(values.astype(np.float32), 3 / spread, -3 * cut / spread)
 
 
-def fit_toxicity(docs: DataFrame, label: Column, each: int = 1000, id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
-    """Learns from at most ``each`` documents for either value of ``label`` (null: none)."""
-    return train_toxicity_model(labelled_sample(docs, label, text_column, id_column, each))
+def fit_toxicity(docs: DataFrame, label: Column, each: int = 1000, id_column: str = "doc_id", text_column: str = "text", texts: DataFrame | None = None) -> ToxicityModel:
+    """Learns from at most ``each`` documents for either value of ``label`` (null: none).
+
+    ``texts``, if given, has the documents' texts by id; ``docs`` then needs none.
+    """
+    return train_toxicity_model(labelled_sample(docs, label, text_column, id_column, each, texts=texts))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -128,7 +131,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
         for batch in batches:
             data, _ = text_bytes(batch.column(text_column))
             top = np.zeros(batch.num_rows)
-            for found in words(batch.column(text_column), lower=True, rows_size=4 << 20):
+            for found in words(batch.column(text_column), lower=True, rows_size=1 << 20):
                 if len(found.hash):
                     vocabulary = Vocabulary(data, found, SIZES, BUCKETS)
                     passage, _ = _passages((vocabulary.total(values) / vocabulary.grams_of)[vocabulary.token], found.row - found.low, found.high - found.low)
