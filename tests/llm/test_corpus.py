@@ -147,19 +147,40 @@ def test_rows_stay_in_their_band(spark):
     assert max(ends.values()) <= 40
 
 
-def test_schedule_stays_within_a_block_of_every_share():
-    for weights in ({"a": 1.0}, {"a": 5, "b": 3, "c": 1, "d": 0.01}, {str(i): i + 1 for i in range(30)}):
-        blocks = mixing.blocks_per_period(weights, 500)
-        done = Counter()
-        for slot, (source, _, at) in enumerate(mixing.period_schedule(blocks)):
-            done[source] += 1
-            assert at == slot and all(abs(done[s] - (slot + 1) * n / 500) < 1 for s, n in blocks.items())
-        assert done == blocks
+@pytest.mark.parametrize("kind", ["one", "equal", "rare", "many", "uneven"])
+def test_schedule_stays_within_a_block_of_every_share(kind):
+    rng = np.random.default_rng(3)
+    weights = {"one": np.ones(1), "equal": np.ones(20), "rare": np.array([5, 3, 1, 0.001]), "many": rng.random(1000) + 0.05, "uneven": np.append(1000.0, rng.random(50) ** 3 + 0.01)}[kind]
+    parts, exact = mixing.whole_parts(weights), weights / weights.sum()
+    length = mixing.stretch_slots(parts)
+    done, following = np.zeros(len(parts)), np.zeros(len(parts), int)
+    for stretch in range(20):
+        source, block = mixing.schedule(parts, stretch, length)
+        took = np.zeros((length, len(parts)), np.int16)
+        took[np.arange(length), source] = 1
+        so_far = done + np.cumsum(took, axis=0)
+        slots = stretch * length + np.arange(1, length + 1)
+        assert np.abs(so_far - slots[:, None] * exact).max() < 1 + 1e-6  # weights are whole parts of 2 ** 40
+        for s in np.unique(source):
+            assert (block[source == s] == following[s] + np.arange((source == s).sum())).all()
+            following[s] += (source == s).sum()
+        done = so_far[-1]
+
+
+def test_weights_of_very_many_sources_add_up():
+    for weights in (np.append(1e12, np.ones(5000)), np.ones(7), np.zeros(0)):
+        parts = mixing.whole_parts(weights)
+        assert parts.sum() == mixing.WHOLE * (len(parts) > 0) and (parts >= mixing.WHOLE // mixing.RAREST).all()
 
 
 def test_mix_places_every_document_once(docs):
     rows = mixing.mix_sources(docs, mixing.tempered_weights(docs, "source"), block_rows=2).collect()
     assert len(rows) == docs.count() == len({(r.mix_slot, r.mix_row) for r in rows})
+    assert {r.mix_source for r in rows} == {r.source or "" for r in rows}
+    given = docs.sparkSession.createDataFrame([("s1", 2.0), ("s2", 1.0), ("unused", 5.0)], "source string, weight double")
+    rows = mixing.mix_sources(docs, given, block_rows=2).collect()
+    assert {(r.source, r.mix_source) for r in rows} == {(r.source, r.source if r.source in ("s1", "s2") else "") for r in rows}
+    assert len(rows) == docs.count() == len({(r.mix_slot, r.mix_row) for r in rows})
 
 
 def test_links_and_classes_match_all_pairs(docs, texts):
@@ -231,6 +252,9 @@ def test_fingerprints_share_long_passages(spark):
     df = spark.createDataFrame(rows, "a string, b string").withColumns({"x": fingerprints.fingerprint("a"), "y": fingerprints.fingerprint("b")})
     got = [r[0] for r in df.select(fingerprints.likeness("x", "y")).collect()]
     assert got[0] == got[3] == got[4] == 1 and 0 < got[1] < 1 and got[2] == got[5] == 0
+    near = spark.createDataFrame([(one[i : i + 73], one[i : i + 62]) for i in range(0, 200, 10)], "a string, b string")
+    shared = near.select(fingerprints.likeness(fingerprints.fingerprint("a"), fingerprints.fingerprint("b"))).collect()
+    assert np.mean([r[0] > 0 for r in shared]) > 0.8  # they share less than a window, so a few may miss
     first = df.select("x", fingerprints.fingerprint_positions("a")).first()
     assert len(first[0]) == 8 * len(first[1]) and first[1] == sorted(first[1])
     assert max(np.diff(first[1])) <= fingerprints.WINDOW - fingerprints.GRAM + 1
@@ -309,6 +333,18 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert np.mean([r.toxic == r.predicted for r in found if r.doc_id >= 0]) > 0.95
 
 
+def test_unlabelled_and_mixed_texts_stay_in_the_corpus(spark):
+    rng = random.Random(11)
+    kinds = {"aa": ["ka", "lo", "mi"], "bb": ["ru", "se", "ty"], "cc": ["ge", "wu", "xo"]}
+    rows = [(i, _prose(rng, 40, kinds[k]), k, "s", 0) for i, k in enumerate([*kinds] * 40)]
+    rows += [(900, " ".join(_prose(rng, 40, k) for k in kinds.values()), None, "s", 0), (901, "12 34 !", None, "s", 0), (902, None, "aa", "s", 0)]
+    df = spark.createDataFrame(rows, SCHEMA.replace("SLOT", "n"))
+    expected = {*range(120), 900}
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, df, "").collect()} == expected
+    unlabelled = df.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == expected
+
+
 def _operators():
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return {

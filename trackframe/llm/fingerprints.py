@@ -15,21 +15,21 @@ from pyspark.sql import types as T
 
 from trackframe.llm.arrays import Rolling, text_bytes, window_minima
 
-GRAM, WINDOW, SHORT_GRAM = 16, 63, 8
+GRAM, WINDOW = 16, 63
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
 def chosen_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, position in its text and 32-bit hash of every chosen gram, in order.
 
-    A text shorter than a window keeps every gram of ``SHORT_GRAM`` bytes, and
-    one shorter than that a hash of the whole. An empty text keeps nothing.
+    A text shorter than a window keeps every gram, and one shorter than a gram a
+    hash of the whole. An empty text keeps nothing.
     """
     data, offsets = text_bytes(column)
     parts = [(s.row, s.at - offsets[s.row], s.hash) for s in window_minima(data, offsets, GRAM, WINDOW)]
     for row in np.flatnonzero((np.diff(offsets) < WINDOW) & (np.diff(offsets) > 0)):
         text = data[offsets[row] : offsets[row + 1]]
-        hashes = Rolling(text).grams(min(SHORT_GRAM, len(text)))
+        hashes = Rolling(text).grams(min(GRAM, len(text)))
         parts.append((np.full(len(hashes), row), np.arange(len(hashes)), hashes))
     if not parts:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)

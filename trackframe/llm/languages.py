@@ -132,34 +132,36 @@ def fit_languages(docs: DataFrame, label: Column, each: int = 200, id_column: st
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Adds ``lang_pred`` (string) and ``score`` (double, 0 to 1).
+    """Adds ``lang_pred`` (string), ``score`` and ``sureness`` (double, 0 to 1).
 
     The score is the share of the document's words in that language, each word
-    counted by its probability. A text that is null or has no letter gets
-    ``und`` and 0. Only the text is looked at. Input columns called like the new
-    ones are replaced.
+    counted by its probability; the sureness is the mean probability of each
+    word's likeliest language, whichever that is. A text that is null or has no
+    letter gets ``und`` and 0. Only the text is looked at. Input columns called
+    like the new ones are replaced.
     """
-    docs = without(docs, ["lang_pred", "score", "_letters"])
+    docs = without(docs, ["lang_pred", "score", "sureness", "_letters"])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, weights, transitions = shared.value
         for batch in batches:
             data, _ = text_bytes(batch.column(text_column))
-            totals = np.zeros((batch.num_rows, max(1, len(languages))))
+            totals, sure = np.zeros((batch.num_rows, max(1, len(languages)))), np.zeros(batch.num_rows)
             for found in words(batch.column(text_column), lower=True, rows_size=1 << 20):
                 if len(found.hash) and languages:
                     vocabulary = Vocabulary(data, found, SIZES, BUCKETS)
                     probabilities = word_probabilities(_potentials(vocabulary, weights)[vocabulary.token], found.row, transitions)
                     for i in range(len(languages)):
                         totals[:, i] += np.bincount(found.row, weights=probabilities[:, i], minlength=batch.num_rows)
+                    sure += np.bincount(found.row, weights=probabilities.max(axis=1), minlength=batch.num_rows)
             best, count = totals.argmax(axis=1), totals.sum(axis=1)
             known = (count > 0) & batch.column("_letters").to_numpy(zero_copy_only=False).astype(bool)
             names = np.array([*languages, "und"], dtype=object)[np.where(known, best, len(languages))]
-            share = np.where(known, totals.max(axis=1) / np.maximum(count, 1e-300), 0.0)
+            share, sure = (np.minimum(np.where(known, x / np.maximum(count, 1e-300), 0.0), 1.0) for x in (totals.max(axis=1), sure))
             kept = [c for c in batch.schema.names if c != "_letters"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(names, pa.string()), pa.array(np.minimum(share, 1.0))], names=[*kept, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(names, pa.string()), pa.array(share), pa.array(sure)], names=[*kept, "lang_pred", "score", "sureness"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     lettered = docs.withColumn("_letters", F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)))
-    return lettered.mapInArrow(label, f"{schema}, lang_pred string, score double")
+    return lettered.mapInArrow(label, f"{schema}, lang_pred string, score double, sureness double")
