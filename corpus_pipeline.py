@@ -21,12 +21,16 @@ from trackframe.llm.rows import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a letter or without one prevailing language.
+    """Drops documents without a letter or in no language that is known.
 
-    ``lang`` is kept where it is given and filled in where it is not.
+    A text that mixes languages stays if its words are surely in the known ones.
+    ``lang`` is kept where it is given and filled in where it is not. Without any
+    given, nothing can be learned, and all documents with a letter stay.
     """
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
     labelled = label_languages(docs, fit_languages(docs, F.col("lang")))
-    kept = labelled.where("lang_pred != 'und' and score >= 0.5")
+    kept = labelled.where("lang_pred != 'und' and sureness >= 0.5")
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
