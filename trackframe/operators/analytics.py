@@ -8,6 +8,7 @@ the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -155,11 +156,29 @@ def top_k(df: DataFrame, keys: Sequence, k: int = 10) -> DataFrame:
     return df.orderBy(*keys).limit(k)
 
 
-def row_at(df: DataFrame, position: int, keys: Sequence) -> DataFrame:
-    """The row at a zero-based position of the order ``keys``; none if the
-    table is shorter. Only ``position + 1`` rows per partition reach the
-    final step."""
-    return df.orderBy(*keys).limit(position + 1).offset(position)
+def row_at(df: DataFrame, position: int, keys: Sequence[str], sorted_rows: int = 100_000) -> DataFrame:
+    """The row at a zero-based position of the ascending order of ``keys``,
+    nulls first; none if the table is shorter.
+
+    Two keys of a sample, just before and after the position, bound a range.
+    Counting the rows before and in it tells where the position is. This is
+    repeated until ``sorted_rows`` are left, so no other rows are sorted or moved.
+    """
+    key, span, rows = F.struct(*keys), df, df.count()
+    while sorted_rows < rows and position < rows:
+        drawn = span.select(*keys).sample(min(1.0, 10_000 / rows), seed=rows).orderBy(*keys).collect()
+        at, margin = position * len(drawn) // rows, 3 * math.isqrt(len(drawn)) + 1
+        ends = drawn[max(0, at - margin)], drawn[min(len(drawn) - 1, at + margin)]
+        low, high = (F.struct(*(F.lit(end[k]).cast(df.schema[k].dataType).alias(k) for k in keys)) for end in ends)
+        parts = [key < low, key == low, (key > low) & (key < high), (key == high) & (low < high), key > high]
+        for part, (i, n) in zip(parts, enumerate(span.agg(*map(F.count_if, parts)).first())):
+            if position < n:
+                if i in (1, 3):  # all rows here have the same key
+                    return span.where(part).limit(1)
+                span, rows = span.where(part), n
+                break
+            position -= n
+    return span.orderBy(*keys).limit(position + 1).offset(position)
 
 
 def popularity_level_counts(df: DataFrame) -> DataFrame:

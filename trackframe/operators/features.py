@@ -178,11 +178,13 @@ def train_test_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed:
 
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, cap: int | None = 1000) -> DataFrame:
     """Bernoulli sample by a content hash (repeats kept or dropped together),
-    then at most ``cap`` rows."""
+    then the ``cap`` rows with the smallest hashes. Partitions keep that many
+    each, and the result is the same however the rows are spread."""
     from trackframe.functions import row_uniform
 
-    kept = df.filter(row_uniform(df.columns, seed + 7919) < fraction)
-    return kept.limit(cap) if cap is not None else kept
+    drawn = row_uniform(df.columns, seed + 7919)
+    kept = df.filter(drawn < fraction)
+    return kept.orderBy(drawn).limit(cap) if cap is not None else kept
 
 
 def assign_user_bucket(df: DataFrame, buckets: int = 10, seed: int = 42, key: str = "track_id") -> DataFrame:

@@ -327,9 +327,8 @@ ORDER BY popularity DESC, track_id, track_name NULLS FIRST LIMIT 10"""
 
 
 def track_at_position(spark: SparkSession, data_dir: str, position: int = 2000) -> DataFrame:
-    keys = [F.asc("track_id"), F.asc_nulls_first("track_name"), F.asc_nulls_first("popularity")]
     df = read_tracks(spark, data_dir).select("track_id", "track_name", "popularity")
-    return A.row_at(df, position, keys)
+    return A.row_at(df, position, df.columns)
 
 
 TRACK_AT_POSITION_SQL = """

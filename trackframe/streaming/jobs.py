@@ -107,8 +107,8 @@ def current_genre_popularity(spark: SparkSession, out: str) -> DataFrame:
 
 
 def merge_landed_files(spark: SparkSession, landing: str, schema, out: str, checkpoint: str) -> None:
-    """Merged JSON records per batch of landed files, with a malformed-file
-    report per batch."""
+    """Merged JSON records per batch of landed files, in order of arrival, with
+    a malformed-file report per batch."""
     files = landing_stream(spark, landing, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -119,7 +119,7 @@ def merge_landed_files(spark: SparkSession, landing: str, schema, out: str, chec
         )
         recs = J.merged_records(batch, keep=("landed_at",)).select(
             "file_name", "position", F.to_json("record").alias("record_json"), "landed_at"
-        )
+        ).orderBy("landed_at", "file_name", "position")
         recs.write.mode("overwrite").parquet(os.path.join(out, "records", f"batch={batch_id:012d}"))
         batch.unpersist()
 
