@@ -148,7 +148,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, text_column: str = "t
         for batch in batches:
             data, _ = text_bytes(batch.column(text_column))
             totals, sure = np.zeros((batch.num_rows, max(1, len(languages)))), np.zeros(batch.num_rows)
-            for found in words(batch.column(text_column), lower=True, rows_size=1 << 20):
+            for found in words(batch.column(text_column), lower=True, rows_size=1 << 18):
                 if len(found.hash) and languages:
                     vocabulary = Vocabulary(data, found, SIZES, BUCKETS)
                     probabilities = word_probabilities(_potentials(vocabulary, weights)[vocabulary.token], found.row, transitions)
