@@ -132,10 +132,12 @@ def _common(texts: DataFrame, least: int, longest: int, bits: int, proposed: np.
     these only the ones that were not so ``before``, if that is given.
 
     Each shuffle partition adds up a range of hashes. Tasks send it one row with all its
-    counts at a time, and the driver gets at most one for every 64 bits of a table.
+    counts at a time, and the driver gets at most one for every 64 bits of a table. The
+    first 48 bits of a hash are counted. As they come in order, a row holds the last 32
+    of each, and how many hashes share each value of the first 16 (``heads``).
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+    edges = np.array([(i << 16) // parts for i in range(parts + 1)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -143,10 +145,12 @@ def _common(texts: DataFrame, least: int, longest: int, bits: int, proposed: np.
         def summed() -> pa.RecordBatch:
             hashes, times = np.unique(np.concatenate(found), return_counts=True)
             found.clear()
-            bounds = np.append(np.searchsorted(hashes, edges), len(hashes))
-            spans = [(i, slice(low, high)) for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])) if high > low]
-            columns = [i for i, _ in spans], [hashes[s].tobytes() for _, s in spans], [times[s].astype(np.uint32).tobytes() for _, s in spans]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["part", "hashes", "times"])
+            heads = np.bincount((hashes >> np.uint64(32)).astype(np.int64), minlength=1 << 16)
+            bounds = np.append(0, np.cumsum(heads))[edges]
+            full = np.flatnonzero(np.diff(bounds))
+            cut = lambda values, kind, at: pa.array([values[at[i] : at[i + 1]].astype(kind).tobytes() for i in full], pa.binary())
+            columns = [pa.array(full, pa.int32()), cut(heads, np.uint32, edges), cut(hashes, np.uint32, bounds), cut(times, np.uint32, bounds)]
+            return pa.RecordBatch.from_arrays(columns, names=["part", "heads", "hashes", "times"])
 
         for batch in batches:
             group = _group_hashes(batch.column("group"))
@@ -163,7 +167,7 @@ def _common(texts: DataFrame, least: int, longest: int, bits: int, proposed: np.
                                 holds = _holds(table, shorter)
                                 chosen &= (holds[:-1] & holds[1:]) == wanted
                     # The last bit tells the longest phrases from the others.
-                    hashes = levels[length - 1][chosen] & ~np.uint64(1)
+                    hashes = levels[length - 1][chosen] >> np.uint64(16) & ~np.uint64(1)
                     found.append(hashes | np.uint64(length == longest))
                     size += len(hashes)
                 if size >= held:
@@ -185,22 +189,24 @@ def _common(texts: DataFrame, least: int, longest: int, bits: int, proposed: np.
             return every[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
         for batch in batches:
-            for some, of in zip(batch.column("hashes"), batch.column("times")):
-                waiting.append((np.frombuffer(some.as_buffer(), np.uint64), np.frombuffer(of.as_buffer(), np.uint32)))
+            for part, *row in zip(*(batch.column(c) for c in ("part", "heads", "hashes", "times"))):
+                heads, last, of = (np.frombuffer(x.as_buffer(), np.uint32) for x in row)
+                first = np.repeat(np.arange(len(heads), dtype=np.uint64) + np.uint64(edges[part.as_py()]), heads)
+                waiting.append((first << np.uint64(32) | last, of))
                 size += len(waiting[-1][0])
                 if size > max(held, len(hashes)):
                     (hashes, times), size = merged(), 0
         hashes, times = merged()
         hashes = hashes[times >= least]
         if len(hashes):
-            place = hashes >> np.uint64(64 - bits)
+            place = hashes >> np.uint64(48 - bits)
             bit = np.uint64(1) << (place & np.uint64(63))
             at, first = np.unique(place >> np.uint64(6), return_index=True)
             shorter = np.where(hashes & np.uint64(1) == 0, bit, np.uint64(0))
             columns = at, np.bitwise_or.reduceat(shorter, first), np.bitwise_or.reduceat(bit, first)
             yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["at", "shorter", "every"])
 
-    counts = texts.mapInArrow(count, "part int, hashes binary, times binary")
+    counts = texts.mapInArrow(count, "part int, heads binary, hashes binary, times binary")
     rows = counts.repartitionById(parts, "part").mapInArrow(add, "at long, shorter long, every long").toArrow()
     tables = np.zeros((2, 1 << (bits - 6)), np.int64)
     for table, column in zip(tables, rows.columns[1:]):
