@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from trackframe.functions import text_to_double
 from trackframe.operators import augment as U
+from trackframe.operators import trends
 from trackframe.operators.analytics import artist_genre_popularity, top_artists_per_genre
 from trackframe.operators.catalog import apply_records, current_catalog
 from trackframe.operators.cleaning import clean_tracks
@@ -185,6 +186,11 @@ def track_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.select("track_id", "valid_from", following.alias("valid_to"), "popularity", "exports")
 
 
+def genre_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's mean popularity and size at every month's end, from the exports until then."""
+    return trends.genre_popularity_trend(trends.exported_tracks(landed_files(spark, data_dir)))
+
+
 def publish_ranking_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files to the published ranking of each genre's three best artists.
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trackframe.operators.cleaning import mean_scalar
 from trackframe.plans import ml
 from trackframe.sources.storage import job_folder
-from trackframe.sources.tables import read_table, read_tracks, table_path
+from trackframe.sources.tables import read_countries, read_table, read_tracks, table_path
 from trackframe.streaming import jobs as S
 from trackframe.streaming.common import latest_batch, read_batches
+from trackframe.streaming.live_map import current_genre_map, follow_genre_map
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -59,3 +60,10 @@ def similar_tracks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = _folders(spark, "similar_tracks_stream")
     S.answer_stream(spark, table_path(data_dir, "recommend_requests"), requests.schema, out, checkpoint, cands)
     return read_batches(spark, out, S.ANSWER_SCHEMA).select("request_id", "rank", "track_id", "distance")
+
+
+def live_genre_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    files, countries = read_table(spark, data_dir, "track_files"), read_countries(spark, data_dir)
+    out, checkpoint = _folders(spark, "live_genre_map")
+    follow_genre_map(spark, table_path(data_dir, "track_files"), files.schema, out, checkpoint, countries)
+    return current_genre_map(spark, out, countries)
