@@ -227,13 +227,42 @@ def common_phrases(texts: DataFrame, least: int, longest: int, sample: float, bi
         proposed, before = proposed | shorter, proposed
 
 
-def exact_counts(texts: DataFrame, common: np.ndarray, longest: int) -> DataFrame:
+def _added_up(tables: list[pa.Table], keys: list[str]) -> pa.Table:
+    return pa.concat_tables(tables).group_by(keys).aggregate([("times", "sum")]).rename_columns([*keys, "times"])
+
+
+def exact_counts(texts: DataFrame, common: np.ndarray, longest: int, held: int = 1 << 20) -> DataFrame:
     """(group, phrase, size, times) for the phrases that ``common`` holds.
 
     A row of size 0 without a phrase counts all words of its group.
+
+    Tasks add up about ``held`` phrases at a time and send each shuffle partition one
+    row with its share, sorted and compressed: neighbours have their first words in
+    common. A phrase is written as its group, a line end, which no phrase has, and its
+    words.
     """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+
+        def keep(group: pa.Array, phrase: pa.Array, hashes: np.ndarray, times: np.ndarray) -> None:
+            key = pc.binary_join_element_wise(group.cast(pa.binary()), phrase, b"\n")
+            found.append(pa.table({"part": (hashes % np.uint64(parts)).astype(np.int32), "key": key, "times": times}))
+
+        def summed() -> pa.RecordBatch:
+            table = _added_up(found, ["part", "key"]).sort_by([("part", "ascending"), ("key", "ascending")])
+            found.clear()
+            full, first = np.unique(table.column("part").to_numpy(), return_index=True)
+            payloads, packed = [], pa.ipc.IpcWriteOptions(compression="zstd")
+            for start, stop in zip(first, [*first[1:], len(table)]):
+                sink = pa.BufferOutputStream()
+                share = table.select(["key", "times"]).slice(start, stop - start)
+                with pa.ipc.new_stream(sink, share.schema, options=packed) as writer:
+                    writer.write_table(share)
+                payloads.append(sink.getvalue().to_pybytes())
+            return pa.RecordBatch.from_arrays([pa.array(full), pa.array(payloads, pa.binary())], names=["part", "phrases"])
+
         for batch in batches:
             coded = batch.column("group").dictionary_encode()
             of_row, groups = coded.indices.to_numpy(), coded.dictionary
@@ -241,7 +270,7 @@ def exact_counts(texts: DataFrame, common: np.ndarray, longest: int) -> DataFram
             for words in words_of(batch.column("text"), longest):
                 group = of_row[words.row].astype(np.int64)
                 fresh = np.bincount(group[~words.seen], minlength=len(groups))
-                yield pa.RecordBatch.from_arrays([groups, pa.nulls(len(groups), pa.binary()), pa.array(np.zeros(len(groups), np.int32)), pa.array(fresh)], names=["group", "phrase", "size", "times"])
+                keep(groups, pa.array([b""] * len(groups), pa.binary()), _group_hashes(groups), fresh)
                 for length, level in enumerate(words.hashes(hashes, longest), 1):
                     if len(words.number) < length:
                         continue
@@ -249,12 +278,35 @@ def exact_counts(texts: DataFrame, common: np.ndarray, longest: int) -> DataFram
                     key, first, times = group[at], np.zeros(0, np.int64), np.zeros(0, np.int64)
                     for ahead in range(length):
                         _, first, key, times = np.unique(key * len(words.known) + words.number[at + ahead], return_index=True, return_inverse=True, return_counts=True)
-                    parts = [words.known.take(pa.array(words.number[at[first] + ahead])) for ahead in range(length)]
-                    phrase = pc.binary_join_element_wise(*parts, b" ") if length > 1 else parts[0]
-                    yield pa.RecordBatch.from_arrays([groups.take(pa.array(group[at[first]])), phrase, pa.array(np.full(len(first), length, np.int32)), pa.array(times)], names=["group", "phrase", "size", "times"])
+                    chosen = at[first]
+                    phrase = [words.known.take(pa.array(words.number[chosen + ahead])) for ahead in range(length)]
+                    phrase = pc.binary_join_element_wise(*phrase, b" ") if length > 1 else phrase[0]
+                    keep(groups.take(pa.array(group[chosen])), phrase, level[chosen], times)
+                    size += len(chosen)
+                if size >= held:
+                    yield summed()
+                    size = 0
+        if found:
+            yield summed()
 
-    counted = texts.mapInArrow(count, "group string, phrase binary, size int, times long")
-    return counted.groupBy("group", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("times").alias("times"))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, waiting, size = None, [], 0
+        for batch in batches:
+            for payload in batch.column("phrases"):
+                waiting.append(pa.ipc.open_stream(payload.as_buffer()).read_all())
+                size += len(waiting[-1])
+                if size > max(held, len(total or ())):
+                    total = _added_up([*([total] if total else []), *waiting], ["key"])
+                    waiting, size = [], 0
+        if total or waiting:
+            yield from _added_up([*([total] if total else []), *waiting], ["key"]).to_batches(max_chunksize=1 << 16)
+
+    counts = texts.mapInArrow(count, "part int, phrases binary").repartitionById(parts, "part")
+    key = F.col("key").cast("string")
+    counts = counts.mapInArrow(add, "key binary, times long").select(key.alias("key"), F.substring_index(key, "\n", -1).alias("phrase"), "times")
+    group = F.substring("key", F.lit(1), F.char_length("key") - F.char_length("phrase") - 1)
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return counts.select(group.alias("group"), F.nullif("phrase", F.lit("")).alias("phrase"), size.alias("size"), "times")
 
 
 def _part(first: Column | int, length: Column | int) -> Column:
