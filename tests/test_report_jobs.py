@@ -7,12 +7,15 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for, normalise, spark_rows
 from trackframe.functions import parse_list_text
 from trackframe.operators.analytics import artist_genre_popularity, top_artists_per_genre
 from trackframe.operators.cleaning import clean_tracks
 from trackframe.plans import credits, ingest_json, ml
+from trackframe.schema import TRACK_SCHEMA
+from trackframe.sources.storage import stored_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -63,3 +66,15 @@ def test_ranking_from_files(spark, small):
     got = ingest_json.publish_ranking_from_files(spark, small)
     assert got.columns == want.columns
     assert sorted(normalise(spark_rows(got)), key=repr) == sorted(normalise(spark_rows(want)), key=repr)
+
+
+def test_coverage_counts_single_lists_where_they_are(spark, tmp_path, monkeypatch):
+    """No row is made for each market; made-up ids have one list, the same codes in another order, or more."""
+    rows = [("one", "AA, BB, AA"), ("one", "AA, BB, AA"), ("turned", "AA, BB"), ("turned", "BB, AA"), ("more", "AA, BB"), ("more", "['BB', 'CC']"), ("more", None), ("none", None), ("none", "")]
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRACK_SCHEMA if f.name not in ("track_id", "available_markets")]
+    spark.createDataFrame(rows, "track_id string, available_markets string").select("*", *columns).write.parquet(str(tmp_path / "tracks.parquet"))
+    plans = []
+    monkeypatch.setattr(credits, "stored_table", lambda df, job: plans.append(df._jdf.queryExecution().toString()) or stored_table(df, job))
+    found = {r.track_id: (r.market_count, r.tracks_with_count, r.share) for r in credits.market_coverage(spark, str(tmp_path)).collect()}
+    assert found == {"one": (2, 2, 0.5), "turned": (2, 2, 0.5), "more": (3, 1, 0.25), "none": (0, 1, 0.25)}
+    assert plans and not any("Generate" in p for p in plans)
