@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trackframe.functions import parse_list_text
 from trackframe.operators import songs as S
@@ -104,3 +106,20 @@ def test_recommendations_against_all_pairs(spark, name):
         assert (got[rank].recommendations, got[rank].match_rate) == (len(found), pytest.approx(match))
         assert got[rank].chance_rate == pytest.approx(by_chance)
         assert got[rank].lift == (pytest.approx(match / by_chance) if by_chance else None)
+
+
+def test_rows_alike_match_plain_comparison(spark):
+    rng = random.Random(3)
+    sets = sorted({tuple(sorted(rng.sample("abcdefghijklmnop", rng.choice([1, 2, 3, 4, 6])))) for _ in range(150)})
+    kinds = [(list(s), rng.randrange(1, 9)) for s in sets]
+    asked = sets[::2] + [("q", "z")]
+    found = S.rows_alike(spark.createDataFrame([(list(s),) for s in asked], "genres array<string>"), spark.createDataFrame(kinds, "genres array<string>, rows long"), "genres", most=3)
+    want = {s: sum(n for k, n in kinds if set(k) & set(s)) for s in asked if s != ("q", "z")}
+    assert {tuple(r.genres): r.alike for r in found.collect()} == want
+
+
+def test_chance_needs_no_pairs_of_genre_sets(spark):
+    """Many different sets that all share a genre, made up for the test, are not paired."""
+    sets = spark.range(3000).select(F.array(F.lit("a"), F.concat(F.lit("g"), F.lpad("id", 5, "0"))).alias("genres"))
+    found = S.rows_alike(sets, sets.withColumn("rows", F.lit(1).cast("long")), "genres")
+    assert found.agg(F.min("alike"), F.max("alike"), F.count("*")).first()[:] == (3000, 3000, 3000)

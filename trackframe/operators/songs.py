@@ -64,3 +64,32 @@ def song_versions(tracks: DataFrame) -> DataFrame:
     return tracks.select("track_id").distinct().join(songs, "track_id", "left").select(
         "track_id", F.coalesce("least", "track_id").alias("song_id"), F.coalesce("versions", F.lit(1)).cast("long").alias("versions")
     )
+
+
+def _subsets(items: Column) -> Column:
+    """Every subset of an array, the empty one included, each in the array's order."""
+    none = F.array(F.array().cast("array<string>"))
+    return F.aggregate(items, none, lambda made, item: F.concat(made, F.transform(made, lambda s: F.concat(s, F.array(item)))))
+
+
+def rows_alike(asked: DataFrame, kinds: DataFrame, col: str, most: int = 8) -> DataFrame:
+    """For every set in ``asked``, the sum of ``rows`` over the ``kinds`` that share an item with it.
+
+    ``col`` holds sorted arrays of different strings, no array twice. Returns ``col``
+    and ``alike``; a set that shares nothing has no row. How many kinds have all of
+    some items is counted once; adding these counts for the subsets of a set with an
+    odd number of items, less those with an even one, counts each kind once. So sets
+    need not be compared with each other, save those of more than ``most`` items.
+    """
+    small = F.size(col) <= most
+    having = kinds.where(small).select(F.explode(_subsets(F.col(col))).alias("part"), "rows").where(F.size("part") > 0)
+    having = having.groupBy("part").agg(F.sum("rows").alias("rows"))
+    parts = asked.where(small).select(col, F.explode(_subsets(F.col(col))).alias("part"))
+    signed = parts.join(having, "part").select(col, F.when(F.size("part") % 2 == 1, F.col("rows")).otherwise(-F.col("rows")).alias("rows"))
+
+    other, least = kinds.withColumnRenamed(col, "_other"), F.array_intersect(col, "_other")[0]
+    items = asked.withColumn("_item", F.explode(col)), other.withColumn("_item", F.explode("_other"))
+    sides = [(items[0].where(~small), items[1]), (items[0].where(small), items[1].where(F.size("_other") > most))]
+    for left, right in sides:  # each pair counts at the first item that it shares
+        signed = signed.unionByName(left.join(right, "_item").where(least == F.col("_item")).select(col, "rows"))
+    return signed.groupBy(col).agg(F.sum("rows").alias("alike")).where("alike > 0")

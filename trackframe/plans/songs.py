@@ -70,9 +70,8 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kinds = candidates.join(sets, "track_id").groupBy("genres").agg(F.sum("rows").alias("rows"))
     seeds = answers.select(F.col("seed_id").alias("track_id")).distinct().join(sets, "track_id", "left")
-    asked = seeds.select(F.col("genres").alias("seed_genres")).distinct().withColumn("genre", F.explode("seed_genres"))
-    alike = asked.join(kinds.withColumn("genre", F.explode("genres")), "genre").select("seed_genres", "genres", "rows").distinct()
-    alike = alike.groupBy(F.col("seed_genres").alias("genres")).agg(F.sum("rows").alias("alike"))
+    asked = seeds.select("genres").where("genres is not null").distinct()
+    alike = S.rows_alike(asked, kinds, "genres")
     chance = seeds.join(candidates, "track_id").join(alike, "genres", "left").select(
         F.col("track_id").alias("seed_id"), F.col("genres").alias("seed_genres"),
         # The track's own rows are no candidates; they are among the matches if it has genres.
