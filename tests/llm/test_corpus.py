@@ -365,3 +365,13 @@ def test_untidy_and_empty_tables_keep_their_rows(untidy, name):
     operator = _operators()[name]
     assert len(operator(untidy).collect()) == 5
     assert operator(untidy.limit(0)).collect() == []
+
+
+def test_common_words_are_counted_in_all_training_texts(spark, monkeypatch):
+    """No text is left out of the counts by chance, and a table without training texts is scored too."""
+    df = spark.createDataFrame([(i, f"w{i} often") for i in range(40)] + [(99, None)], "doc_id long, text string")
+    monkeypatch.setattr(type(df), "sample", lambda *a, **k: pytest.fail("texts were sampled"))
+    found = {r.doc_id: r for r in scoring.score_texts(df, F.lit(True), tasks=3).collect()}
+    assert len(found) == 41 and all((found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (3, 3, 121) for i in range(40))
+    nothing = scoring.score_texts(df.where("doc_id = 99"), F.lit(False), tasks=3).collect()
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for r in nothing] == [(1, 0, 0)]
