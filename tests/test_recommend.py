@@ -32,6 +32,17 @@ def test_nearest_match_plain_comparison(spark, monkeypatch, others_only, group_r
     assert found.keys() == want.keys() and all(found[k][:2] == want[k][:2] and want[k][2] == found[k][2] for k in want)
 
 
+def test_few_distances_to_parts_are_held_at_a_time(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(f"t{i:04}", None, [rng.random(), rng.random()]) for i in range(2000)]
+    cands = spark.createDataFrame(rows, "track_id string, track_name string, scaled array<double>")
+    seeds = cands.select(F.col("track_id").alias("seed_id"), F.col("scaled").alias("sv"), F.lit(3).alias("kmax")).coalesce(1)
+    find = lambda: sorted(map(tuple, N.knn_seeds(cands, seeds, dim=2, part_rows=50).collect()))
+    want = find()
+    monkeypatch.setattr(N, "VISIT_CELLS", 500)
+    assert len(want) == 6000 and find() == want
+
+
 def test_catalogue_is_loaded_once_for_each_version(spark, small, tmp_path):
     tracks = spark.read.parquet(f"{small}/tracks.parquet")
     tracks.limit(200).write.parquet(str(tmp_path / "tracks.parquet"))
