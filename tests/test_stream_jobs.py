@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from trackframe.operators import cleaning as C
 from trackframe.operators.analytics import artist_popularity, genre_popularity
+from trackframe.operators.recommend import partitioned
 from trackframe.plans import geo, ingest_json, ml, streams
 from trackframe.sources.tables import read_table, read_tracks
 from trackframe.streaming import jobs as S
-from trackframe.streaming.common import latest_batch, read_batches
+from trackframe.streaming.common import batch_ids, landing_stream, latest_batch, read_batches
 
 
 def _rows(df, cols=None):
@@ -81,3 +82,12 @@ def test_answers(spark, small, tmp_path):
     cands = ml.candidates(spark, small)
     out = _in_two_drops(requests, str(tmp_path), lambda *folders: S.answer_stream(spark, folders[0], requests.schema, *folders[1:], cands))
     assert _rows(read_batches(spark, out, S.ANSWER_SCHEMA), cols) == want
+
+
+def test_candidates_are_partitioned_once_for_all_batches(spark, small, tmp_path, monkeypatch):
+    requests, calls = read_table(spark, small, "recommend_requests"), []
+    requests.limit(60).repartition(20).write.parquet(str(tmp_path / "landing"))
+    monkeypatch.setattr(S, "partitioned", lambda *a: calls.append(a) or partitioned(*a))
+    monkeypatch.setattr(S, "landing_stream", lambda *a, **k: landing_stream(*a, files_per_batch=7))
+    S.answer_stream(spark, str(tmp_path / "landing"), requests.schema, str(tmp_path / "out"), str(tmp_path / "checkpoint"), ml.candidates(spark, small))
+    assert len(batch_ids(spark, str(tmp_path / "out"))) > 1 and len(calls) == 1

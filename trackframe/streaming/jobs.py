@@ -8,13 +8,14 @@ Run again with the same folders, it goes on with what has landed since.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackframe.functions import clean_double, parse_list_text, round_half_away
 from trackframe.operators import cleaning as C
-from trackframe.operators.recommend import answer_requests
+from trackframe.operators.recommend import answer_requests, partitioned
 from trackframe.sources import json_files as J
 from trackframe.sources.storage import stored_table
 from trackframe.streaming.common import batch_writer, landing_stream, read_batches, run_available
@@ -128,12 +129,17 @@ def merge_landed_files(spark: SparkSession, landing: str, schema, out: str, chec
 
 def answer_stream(spark: SparkSession, landing: str, schema, out: str, checkpoint: str, cands: DataFrame) -> None:
     """Answer each request id once: repeated ids are dropped by streaming
-    de-duplication state (no watermark, so late requests are still answered)."""
-    requests = landing_stream(spark, landing, schema).dropDuplicates(["request_id"])
+    de-duplication state (no watermark, so late requests are still answered).
+
+    Each batch reads all candidates, however few its requests, so it takes up to
+    1,000 files. The candidates are partitioned once for all batches.
+    """
+    requests = landing_stream(spark, landing, schema, files_per_batch=1000).dropDuplicates(["request_id"])
+    catalogue = cache(lambda: partitioned(cands))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        answers = answer_requests(batch, cands)
+        answers = answer_requests(batch, cands, catalogue=catalogue())
         answers.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
         batch.unpersist()
 
