@@ -83,3 +83,13 @@ def test_the_whole_grid_is_searched(spark, small):
     assert sorted(tuple(r)[:3] for r in found) == sorted(ml.TUNING_GRID) and len(found) == 18
     (best,) = [r for r in found if r.best]
     assert best.cv_mae == min(r.cv_mae for r in found) and 0 < best.test_mae < 50
+
+
+@pytest.mark.parametrize("size", [1.0, 1e6])
+def test_histograms_are_exact(size):
+    random = np.random.default_rng(5)
+    gradient = np.round(random.normal(0, 30 * size, 60_000) * 4096) / 4096
+    where = random.integers(0, 50, (60_000, 3))
+    sums, rows = B.histogram(where.ravel(), gradient, 3, 50)
+    assert (rows == np.bincount(where.ravel(), minlength=50)).all()
+    assert (sums == [(gradient * (where == i).sum(axis=1)).sum() for i in range(50)]).all()
