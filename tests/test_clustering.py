@@ -43,6 +43,15 @@ def test_all_clusterings_of_a_sweep_keep_their_laws(spark, monkeypatch):
     assert K.best_k(found)[0] == 3
 
 
+def test_first_centres_find_plain_groups_from_any_seed():
+    random = np.random.default_rng(1)
+    places = np.array([(0, 0, 0), (3, 0, 1), (0, 4, 2)], float)
+    sample = np.repeat(places, 50, axis=0) + random.normal(0, 0.3, (150, 3))
+    for seed in range(200):
+        found = K.first_centres(sample, 3, seed)
+        assert K.squared_distances(places, found).min(axis=1).max() < 0.1
+
+
 def test_tables_with_few_vectors(spark):
     same = _table(spark, [[1.0] * 6] * 5)
     assert {r.cluster for r in K.cluster(same, "v", 3).collect()} == {0}
