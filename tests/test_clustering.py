@@ -81,3 +81,19 @@ def test_reports_agree_with_their_clusterings(spark, small):
     assert scores[k] == pytest.approx(plain_silhouette([rows[r.track_id] for r in best], [r.cluster for r in best]), abs=0.02)
     shown = sorted((r.track_id, r.x, r.y, r.z) for r in ml.cluster_points(spark, small).collect())
     assert shown == sorted((r.track_id, *r.scaled[:3]) for r in ml.complete_rows(spark, small).collect())
+
+
+def test_centres_rest_after_fewer_scans_than_plain_moves_take(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    points = random.normal(0, 1, (4000, 6)) * [3, 1, 1, 1, 1, 1]
+    first = points[:4]
+    monkeypatch.setattr(K, "first_centres", lambda sample, k, seed: first)
+    scans, summed = [], K._member_sums
+    monkeypatch.setattr(K, "_member_sums", lambda *args: scans.append(1) or summed(*args))
+    (centres,) = K.fit_kmeans(_table(spark, points), "v", [4])[0].values()
+    label = K.squared_distances(points, centres).argmin(axis=1)
+    assert max(math.dist(centres[c], points[label == c].mean(axis=0)) for c in range(4)) <= 1.01e-4
+    plain, places = 1, first
+    while np.sqrt((((moved := K._moved(points, places, 1)) - places) ** 2).sum(axis=1)).max() > 1e-4:
+        plain, places = plain + 1, moved
+    assert len(scans) < plain
