@@ -97,3 +97,16 @@ def test_centres_rest_after_fewer_scans_than_plain_moves_take(spark, monkeypatch
     while np.sqrt((((moved := K._moved(points, places, 1)) - places) ** 2).sum(axis=1)).max() > 1e-4:
         plain, places = plain + 1, moved
     assert len(scans) < plain
+
+
+def test_silhouettes_of_several_groups_of_rows(spark):
+    random = np.random.default_rng(2)
+    points, labels = random.normal(5, 1, (300, 3)), random.integers(0, 3, 300) * 2
+    points[50:60], labels[50:60] = points[50], 0
+    rows = [(i, p.tolist(), int(c)) for i, (p, c) in enumerate(zip(points, labels))]
+    df = spark.createDataFrame([*rows, (300, [9.0, 9.0, 9.0], 5)], "_row long, v array<double>, cluster int")
+    found = K.point_silhouettes(df, "v", group_rows=70).collect()
+    assert sorted((r._row, r.cluster) for r in found) == sorted((r._row, r.cluster) for r in df.collect())
+    assert {r._row: r.silhouette for r in found}[300] == 0
+    everything = [*points.tolist(), [9.0] * 3], [*labels.tolist(), 5]
+    assert sum(r.silhouette for r in found) / 301 == pytest.approx(plain_silhouette(*everything, power=1), abs=1e-7)
