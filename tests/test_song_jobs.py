@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackframe.functions import parse_list_text
+from trackframe.operators import features
 from trackframe.operators import songs as S
 from trackframe.plans import ml
 from trackframe.plans import songs as P
@@ -84,6 +85,14 @@ def test_predictions_come_from_other_songs(spark, small):
         assert g[:2] == w[:2] and g[2] == pytest.approx(w[2], rel=1e-6)
 
 
+@pytest.mark.parametrize("job", [ml.fit_linear_popularity])
+def test_linear_jobs_look_up_each_text_once(spark, small, monkeypatch, job):
+    looked_up, apply = [], features.apply_dictionary
+    monkeypatch.setattr(features, "apply_dictionary", lambda df, col, *args, **kw: looked_up.append(col) or apply(df, col, *args, **kw))
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert looked_up == ["artists", "genres"] and "Join" not in plan
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_recommendations_against_all_pairs(spark, name):
     genres = {}
