@@ -85,7 +85,7 @@ def test_predictions_come_from_other_songs(spark, small):
         assert g[:2] == w[:2] and g[2] == pytest.approx(w[2], rel=1e-6)
 
 
-@pytest.mark.parametrize("job", [ml.fit_linear_popularity, ml.predict_popularity])
+@pytest.mark.parametrize("job", [P.cross_validate_by_song, ml.fit_linear_popularity, ml.predict_popularity])
 def test_linear_jobs_look_up_each_text_once(spark, small, monkeypatch, job):
     looked_up, apply = [], features.apply_dictionary
     monkeypatch.setattr(features, "apply_dictionary", lambda df, col, *args, **kw: looked_up.append(col) or apply(df, col, *args, **kw))

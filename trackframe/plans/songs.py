@@ -35,11 +35,10 @@ def cross_validate_by_song(spark: SparkSession, data_dir: str, folds: int = 3, s
         "track_id", "song_id", F.pmod(F.xxhash64("song_id", F.lit(seed)), F.lit(folds)).cast("int").alias("fold"),
         C.to_int_col("popularity", "truncate").alias("popularity"), "artists", "genres", *numeric,
     )
-    rows = stored_table(rows, "song_folds")
+    rows = stored_table(X.index_category_folds(stored_table(rows, "song_folds"), "fold", folds).drop("artists", "genres"), "fold_features")
     out = job_folder(spark, "cross_validate_by_song")
     for fold in range(folds):
-        seen = rows.where(F.col("fold") != fold)
-        indexed = stored_table(X.assemble(X.index_category_keep(seen, rows), X.LINEAR11), "fold_features")
+        indexed = X.assemble(rows.withColumns({c: F.col(c)[fold] for c in ("artists_index", "genres_index")}), X.LINEAR11)
         learnt = indexed.where(F.col("fold") != fold)
         if learnt.isEmpty():  # all rows are of one fold: nothing to learn from
             predicted = indexed.withColumn("prediction", F.lit(None).cast("double"))
