@@ -30,6 +30,11 @@ def test_jobs_match_sql(spark, name, folder):
 
 
 def test_index_changes(spark, tmp_path):
+def test_only_markets_of_hits_are_parsed(spark):
+    plan = markets.missing_hits_per_market(spark, _folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan
+
+
     # Made-up documents.
     df = spark.createDataFrame([("pop", "VN", 3, "update"), ("pop", "AA", None, "delete")], "genre string, market string, count long, action string")
     write_index_changes(df.coalesce(1), "maps", str(tmp_path / "changes"), ("genre", "market"))

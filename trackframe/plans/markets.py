@@ -19,12 +19,14 @@ def missing_hits_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit tracks that each country lacks, as candidates for licensing.
 
     A hit keeps the set of countries it is available in, which is at most as long as
-    the list of countries, so no track is paired with a country that has it.
+    the list of countries, so no track is paired with a country that has it. The markets
+    of other tracks are never parsed.
     """
     tracks, countries = read_tracks(spark, data_dir), read_countries(spark, data_dir)
     codes = countries.agg(F.collect_set("country_code")).scalar()
     hits = C.hit_tracks(C.clean_tracks(tracks)).groupBy("track_id").agg(F.max("popularity").alias("popularity"))
-    known = tracks.select("track_id", F.array_intersect(parse_list_text("available_markets"), codes).alias("_codes"))
+    of_hits = tracks.select("track_id", "available_markets").join(hits.select("track_id"), "track_id", "left_semi")
+    known = of_hits.select("track_id", F.array_intersect(parse_list_text("available_markets"), codes).alias("_codes"))
     covered = known.select("track_id", F.explode("_codes").alias("_code")).groupBy("track_id").agg(F.collect_set("_code").alias("_covered"))
     lacking = F.array_except(codes, F.coalesce("_covered", F.array().cast("array<string>")))
     missing = hits.join(covered, "track_id", "left").select(F.explode(lacking).alias("market"), "track_id", "popularity")
