@@ -12,6 +12,7 @@ from trackframe.operators import cleaning as C
 from trackframe.operators.analytics import artist_popularity, genre_popularity
 from trackframe.operators.recommend import partitioned
 from trackframe.plans import geo, ingest_json, ml, streams
+from trackframe.sources import json_files as J
 from trackframe.sources.tables import read_table, read_tracks
 from trackframe.streaming import jobs as S
 from trackframe.streaming.common import batch_ids, landing_stream, latest_batch, read_batches
@@ -74,6 +75,15 @@ def test_merged_files(spark, small, tmp_path):
     assert _rows(read_batches(spark, f"{out}/records", S.MERGED_SCHEMA), cols) == want
 
 
+@pytest.mark.parametrize("run", [S.genre_popularity_sums, S.merge_landed_files])
+def test_many_small_files_are_parsed_together_and_once(spark, small, tmp_path, monkeypatch, run):
+    files, calls, parse = read_table(spark, small, "track_files"), [], J.with_parsed
+    files.repartition(20).write.parquet(str(tmp_path / "landing"))
+    monkeypatch.setattr(J, "with_parsed", lambda *a: calls.append(a) or parse(*a))
+    run(spark, str(tmp_path / "landing"), files.schema, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert len(calls) == 1
+
+
 def test_answers(spark, small, tmp_path):
     requests = read_table(spark, small, "recommend_requests")
     cols = ["request_id", "rank", "track_id"]

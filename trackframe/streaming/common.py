@@ -11,8 +11,12 @@ from pyspark.sql import types as T
 from trackframe.sources.storage import list_names
 
 
-def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 8) -> DataFrame:
-    """A file-source stream over the Parquet files at or below ``folder``."""
+def landing_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
+    """A file-source stream over the Parquet files at or below ``folder``.
+
+    Every batch starts several jobs and reads what earlier ones have left, however few
+    its rows are, so a batch takes many files.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)

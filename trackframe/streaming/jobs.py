@@ -82,9 +82,9 @@ def genre_popularity_sums(spark: SparkSession, landing: str, schema, out: str, c
     files = landing_stream(spark, landing, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        named = J.with_parsed(J.json_named(batch))
-        J.malformed_files(named).write.mode("overwrite").parquet(os.path.join(out, "malformed", f"batch={batch_id:012d}"))
-        rows = J.track_rows(stored_table(J.merged_records(batch), "landed_records")).withColumn("_value", clean_double("popularity"))
+        parsed = J.parsed_files(batch)
+        J.malformed_files(parsed).write.mode("overwrite").parquet(os.path.join(out, "malformed", f"batch={batch_id:012d}"))
+        rows = J.track_rows(stored_table(J.merged_records(parsed), "landed_records")).withColumn("_value", clean_double("popularity"))
         valid = C.filter_unit_features(rows).withColumn("_value", round_half_away("_value")).filter("_value IS NULL OR _value BETWEEN 0 AND 100")
         by_genre = valid.select(F.explode(parse_list_text("genres")).alias("genre"), "_value")
         sums = [F.coalesce(F.sum("_value"), F.lit(0.0)).alias("known_sum"), F.count("_value").alias("known"), F.count_if(F.col("_value").isNull()).alias("missing")]
