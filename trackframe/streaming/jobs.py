@@ -113,16 +113,14 @@ def merge_landed_files(spark: SparkSession, landing: str, schema, out: str, chec
     files = landing_stream(spark, landing, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        parsed = J.with_parsed(J.json_named(batch))
+        parsed = J.parsed_files(batch, keep=("landed_at",))
         J.malformed_files(parsed).write.mode("overwrite").parquet(
             os.path.join(out, "malformed", f"batch={batch_id:012d}")
         )
-        recs = J.merged_records(batch, keep=("landed_at",)).select(
+        recs = J.merged_records(parsed, keep=("landed_at",)).select(
             "file_name", "position", F.to_json("record").alias("record_json"), "landed_at"
         ).orderBy("landed_at", "file_name", "position")
         recs.write.mode("overwrite").parquet(os.path.join(out, "records", f"batch={batch_id:012d}"))
-        batch.unpersist()
 
     run_available(_start(files, checkpoint, handle))
 
