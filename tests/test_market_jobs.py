@@ -14,6 +14,7 @@ from trackframe.functions import parse_list_text
 from trackframe.operators import geo as G
 from trackframe.operators import trends
 from trackframe.plans import ingest_json, markets, streams
+from trackframe.sources import json_files as J
 from trackframe.sources.sinks import write_index_changes
 from trackframe.sources.tables import read_countries, read_table
 from trackframe.streaming import live_map
@@ -29,12 +30,12 @@ def test_jobs_match_sql(spark, name, folder):
     assert_same_rows(getattr(markets, name)(spark, _folder(folder)), duck_for(_folder(folder)), getattr(markets, f"{name.upper()}_SQL"))
 
 
-def test_index_changes(spark, tmp_path):
 def test_only_markets_of_hits_are_parsed(spark):
     plan = markets.missing_hits_per_market(spark, _folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftSemi" in plan
 
 
+def test_index_changes(spark, tmp_path):
     # Made-up documents.
     df = spark.createDataFrame([("pop", "VN", 3, "update"), ("pop", "AA", None, "delete")], "genre string, market string, count long, action string")
     write_index_changes(df.coalesce(1), "maps", str(tmp_path / "changes"), ("genre", "market"))
@@ -96,3 +97,12 @@ def test_live_map_in_any_order(spark, name, tmp_path):
             else:
                 documents[line["index"]["_id"]] = tuple(next(lines).values())
     assert sorted(documents.values(), key=repr) == want
+
+
+def test_live_map_parses_many_small_files_together_and_once(spark, tmp_path, monkeypatch):
+    files, countries = read_table(spark, _folder("sf0.001"), "track_files"), read_countries(spark, _folder("sf0.001"))
+    calls, parse = [], J.with_parsed
+    files.repartition(20).write.parquet(str(tmp_path / "landing"))
+    monkeypatch.setattr(J, "with_parsed", lambda *a: calls.append(a) or parse(*a))
+    live_map.follow_genre_map(spark, str(tmp_path / "landing"), files.schema, str(tmp_path / "out"), str(tmp_path / "checkpoint"), countries)
+    assert len(calls) == 1

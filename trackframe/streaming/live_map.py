@@ -41,9 +41,10 @@ def follow_genre_map(spark: SparkSession, landing: str, schema, out: str, checkp
     folder = lambda kind, batch_id: os.path.join(out, kind, f"batch={batch_id:012d}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        J.malformed_files(J.with_parsed(J.json_named(batch))).write.mode("overwrite").parquet(folder("malformed", batch_id))
+        parsed = J.parsed_files(batch, keep=("exported_at", "landed_at"))
+        J.malformed_files(parsed).write.mode("overwrite").parquet(folder("malformed", batch_id))
         newest = F.max(F.struct(*EXPORT_ORDER, "genres", "available_markets")).cast(_STATE).alias("newest")
-        incoming = stored_table(exported_tracks(batch).groupBy("track_id").agg(newest), "incoming_tracks")
+        incoming = stored_table(exported_tracks(parsed).groupBy("track_id").agg(newest), "incoming_tracks")
         known = read_batches(spark, os.path.join(out, "tracks"), TRACK_SCHEMA).where(F.col("batch") < batch_id)
         known = known.join(incoming.select("track_id"), "track_id", "left_semi").groupBy("track_id").agg(F.max("newest").alias("earlier"))
         changed = incoming.join(known, "track_id", "left").where("earlier IS NULL OR newest > earlier")
