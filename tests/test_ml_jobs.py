@@ -145,6 +145,16 @@ def test_boosted_beats_mean(spark, small):
     assert mae < base * 1.05
 
 
+def test_boosting_stores_only_the_columns_it_uses(spark, small):
+    from trackframe.sources.storage import checkpoint_root, list_names
+
+    before = set(list_names(spark, root := os.path.join(checkpoint_root(spark), "trackframe")))
+    M.fit_boosted_popularity(spark, small, max_iter=1)
+    (rows,) = (n for n in set(list_names(spark, root)) - before if n.startswith("boost_rows"))
+    stored = spark.read.parquet(os.path.join(root, rows)).columns
+    assert stored == ["track_id", "track_name", "artists", "genres", "label", "split", "features"]
+
+
 def test_regression_metrics_match_brute_force(spark):
     from trackframe.operators import regression as R
 
