@@ -99,6 +99,18 @@ def test_centres_rest_after_fewer_scans_than_plain_moves_take(spark, monkeypatch
     assert len(scans) < plain
 
 
+def test_centres_between_many_rows_rest_after_few_scans(spark, monkeypatch):
+    points = np.random.default_rng(3).uniform(0, 3, (20_000, 6))
+    first = points[:6]
+    monkeypatch.setattr(K, "first_centres", lambda sample, k, seed: K._moved(points, first, 10))
+    scans, summed = [], K._member_sums
+    monkeypatch.setattr(K, "_member_sums", lambda *args: scans.append(1) or summed(*args))
+    (centres,) = K.fit_kmeans(_table(spark, points), "v", [6])[0].values()
+    label = K.squared_distances(points, centres).argmin(axis=1)
+    assert max(math.dist(centres[c], points[label == c].mean(axis=0)) for c in range(6)) <= 1.01e-4
+    assert len(scans) < 100
+
+
 def test_silhouettes_of_several_groups_of_rows(spark):
     random = np.random.default_rng(2)
     points, labels = random.normal(5, 1, (300, 3)), random.integers(0, 3, 300) * 2
