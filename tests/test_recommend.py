@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,27 @@ def test_nearest_match_plain_comparison(spark, monkeypatch, others_only, group_r
     assert found.keys() == want.keys() and all(found[k][:2] == want[k][:2] and want[k][2] == found[k][2] for k in want)
 
 
+def test_seeds_of_a_group_are_answered_as_they_pass():
+    passed = []
+
+    def rows(asks, names):
+        n = len(names)
+        passed.append(asks)
+        return pa.record_batch({
+            "part": [0] * n, "group": [0] * n, "asks": [asks] * n, "v": [[float(i), 0.0] for i in range(n)],
+            "track_id": pa.array([None] * n if asks else names, pa.string()), "track_name": pa.array([None] * n, pa.string()),
+            "seed_id": pa.array(names if asks else [None] * n, pa.string()), "kmax": pa.array([2 if asks else None] * n, pa.int64()),
+            "bound": pa.array([math.inf if asks else None] * n, pa.float64()),
+        })
+
+    batches = (rows(int(i > 1), [f"{i}-{j:02}" for j in range(20)]) for i in range(12))
+    found = N._nearest_in_groups(2, None, False)(batches)
+    first = next(found).to_pylist()
+    assert passed == [0, 0, 1] and len(first) == 40
+    assert [r["track_id"] for r in first[:2]] == ["0-00", "1-00"] and {r["distance"] for r in first} == {0.0}
+    assert sum(b.num_rows for b in found) == 9 * 40
+
+
 def test_few_distances_to_parts_are_held_at_a_time(spark, monkeypatch):
     rng = random.Random(2)
     rows = [(f"t{i:04}", None, [rng.random(), rng.random()]) for i in range(2000)]
